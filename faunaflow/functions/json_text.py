@@ -24,24 +24,25 @@ def _value_before_end_mark(marked: Column) -> Column:
     return F.when(ends_well, F.variant_get(marked, "$[0]", "variant"))
 
 
-def integer_at(value: Column | str, key: str) -> Column:
+def integer_at(column: str, key: str) -> Column:
     """An integer key of a VARIANT; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{key}", "bigint")
+    return F.try_variant_get(column, f"$.{key}", "bigint")
 
 
-def text_at(value: Column | str, key: str) -> Column:
+def text_at(column: str, key: str) -> Column:
     """A string key of a VARIANT; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{key}", "string")
+    return F.try_variant_get(column, f"$.{key}", "string")
 
 
-def is_object(value: Column) -> Column:
+def is_object(column: str) -> Column:
     """Whether a VARIANT holds a JSON object."""
-    return value.try_cast("struct<>").isNotNull()
+    return F.expr(f"try_cast({column} as struct<>) is not null")
 
 
-def outer_elements(value: Column) -> Column:
-    """The elements of a JSON list, or else the one value itself; null for SQL null."""
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast("array<variant>"), F.array(value)))
+def outer_elements(column: str) -> Column:
+    """The elements of a VARIANT list, or else the one value itself; null for SQL null."""
+    alone = f"if({column} is null, null, array({column}))"
+    return F.expr(f"coalesce(try_cast({column} as array<variant>), {alone})")
 
 
 def encode(value: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
 INTEGER = LongType()
@@ -32,61 +31,65 @@ def list_of(element: DataType) -> ArrayType:
     return ArrayType(element)
 
 
-def is_complete(value: Column, shape: StructType) -> Column:
-    """Whether `value` has every key of `shape` at every depth, and no null list or object."""
+def is_complete(column: str, shape: StructType) -> Column:
+    """Whether a VARIANT has every key of `shape` at every depth, and no null list or object."""
+    unpacked = f"try_cast({column} as {_with_variant_scalars(shape)})"
     # Passing the cast through a lambda evaluates it once instead of once per key.
-    unpacked = F.array(value.try_cast(_with_variant_scalars(shape)))
-    return F.forall(unpacked, lambda root: _is_filled(root, shape))
+    return F.expr(f"forall(array({unpacked}), it -> {_is_filled('it', shape)})")
 
 
-def key_problems(value: Column, shape: DataType, path: str = "") -> Column:
-    """An array of (key_path, problem) for each place that makes `value` incomplete.
+def key_problems(column: str, shape: StructType) -> Column:
+    """An array of (key_path, problem) for each place that makes a VARIANT object incomplete.
 
     The problem is 'absent' for a missing key and 'null' for a null list or object. Nothing
     beneath such a place is reported. Paths read like `past_types[].generation.name`.
     """
-    absent = F.when(value.isNull(), problem_at(path, "absent"))
-    if isinstance(shape, StructType):
-        beneath = F.concat(
-            *(
-                key_problems(
-                    F.variant_get(value, f"$['{key.name}']", "variant"),
-                    key.dataType,
-                    f"{path}.{key.name}" if path else key.name,
-                )
-                for key in shape
-            )
-        )
-    elif isinstance(shape, ArrayType):
-        beneath = F.flatten(
-            F.transform(
-                value.try_cast("array<variant>"),
-                lambda element: key_problems(element, shape.elementType, f"{path}[]"),
-            )
-        )
-    else:
-        return absent.otherwise(F.array())
-    return absent.when(F.is_variant_null(value), problem_at(path, "null")).otherwise(beneath)
+    return F.expr(_problems(column, shape, path=""))
 
 
 def problem_at(path: str, problem: str) -> Column:
     """An array holding one (key_path, problem)."""
-    return F.array(F.struct(F.lit(path).alias("key_path"), F.lit(problem).alias("problem")))
+    return F.expr(_problem(path, problem))
 
 
-def _with_variant_scalars(shape: DataType) -> DataType:
+def _with_variant_scalars(shape: DataType) -> str:
     if isinstance(shape, StructType):
-        return object_of(**{key.name: _with_variant_scalars(key.dataType) for key in shape})
+        keys = (f"`{key.name}`: {_with_variant_scalars(key.dataType)}" for key in shape)
+        return f"struct<{', '.join(keys)}>"
     if isinstance(shape, ArrayType):
-        return list_of(_with_variant_scalars(shape.elementType))
-    return VariantType()
+        return f"array<{_with_variant_scalars(shape.elementType)}>"
+    return "variant"
+
 
+def _is_filled(value: str, shape: DataType) -> str:
+    conditions = [f"{value} is not null"]
+    if isinstance(shape, StructType):
+        conditions += (_is_filled(f"{value}.`{key.name}`", key.dataType) for key in shape)
+    elif isinstance(shape, ArrayType):
+        conditions.append(f"forall({value}, it -> {_is_filled('it', shape.elementType)})")
+    return " and ".join(conditions)
 
-def _is_filled(value: Column, shape: DataType) -> Column:
-    filled = value.isNotNull()
+
+def _problems(value: str, shape: DataType, path: str) -> str:
+    absent = f"when {value} is null then {_problem(path, 'absent')}"
     if isinstance(shape, StructType):
-        for key in shape:
-            filled &= _is_filled(value[key.name], key.dataType)
+        keys = (
+            _problems(
+                f"variant_get({value}, '$.{key.name}', 'variant')",
+                key.dataType,
+                f"{path}.{key.name}" if path else key.name,
+            )
+            for key in shape
+        )
+        beneath = f"concat({', '.join(keys)})"
     elif isinstance(shape, ArrayType):
-        filled &= F.forall(value, lambda element: _is_filled(element, shape.elementType))
-    return filled
+        of_element = _problems("it", shape.elementType, f"{path}[]")
+        beneath = f"flatten(transform(try_cast({value} as array<variant>), it -> {of_element}))"
+    else:
+        return f"case {absent} else array() end"
+    null = f"when is_variant_null({value}) then {_problem(path, 'null')}"
+    return f"case {absent} {null} else {beneath} end"
+
+
+def _problem(path: str, problem: str) -> str:
+    return f"array(struct('{path}' as key_path, '{problem}' as problem))"

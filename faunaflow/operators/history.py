@@ -18,10 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faunaflow.operators.ordering import chunk_number
-
 MAX_PERIODS = 10_000
-_COPIES_PER_ROW = 10_000
+_PIECE_SIZES = (1_000_000, 1_000)
 
 
 @dataclass(frozen=True)
@@ -134,12 +132,19 @@ def each_copy(spans: DataFrame, calendar: Calendar, period: str) -> DataFrame:
 
     A span with very many copies is first cut into pieces, which are spread over the tasks.
     """
-    piece_count = chunk_number(F.col("copies"), _COPIES_PER_ROW)
-    pieces = spans.withColumn("_piece", F.explode(F.sequence(F.lit(0), piece_count - 1)))
-    copies = F.least(F.col("copies") - F.col("_piece") * _COPIES_PER_ROW, F.lit(_COPIES_PER_ROW))
-    repeats = F.sequence(F.lit(1), copies * calendar.copies_at("period_position"))
+    pieces = spans.withColumn("_offset", F.lit(0))
+    for size in _PIECE_SIZES:
+        pieces = _cut_copies(pieces, size)
     periods = each_period(pieces.repartition(*pieces.columns), calendar, period)
-    return periods.withColumn("_copy", F.explode(repeats)).drop("_piece", "_copy", "copies")
+    repeats = F.sequence(F.lit(1), F.col("copies") * calendar.copies_at("period_position"))
+    return periods.withColumn("_copy", F.explode(repeats)).drop("_offset", "_copy", "copies")
+
+
+def _cut_copies(spans: DataFrame, size: int) -> DataFrame:
+    """Replace each span by pieces of at most `size` copies, told apart by their `_offset`."""
+    cuts = spans.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) as _cut")
+    shares = {"copies": f"least(copies - _cut, {size})", "_offset": "_offset + _cut"}
+    return cuts.selectExpr(*(f"{shares.get(name, name)} as {name}" for name in spans.columns))
 
 
 def _tagged(past: DataFrame, calendar: Calendar) -> DataFrame:

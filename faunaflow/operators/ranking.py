@@ -13,6 +13,18 @@ from faunaflow.operators.joins import look_up
 from faunaflow.operators.ordering import number_rows
 from faunaflow.sources.scratch import materialize
 
+ROWS_PER_TASK = 1_000_000
+
+
+def rank_with_gaps(
+    totals: DataFrame, value: str, tie_break: str, descending: bool, most_rows: int
+) -> DataFrame:
+    """Add the gaps of one ranking of up to `most_rows` rows, in one task only if they fit it."""
+    if most_rows <= ROWS_PER_TASK:
+        return with_neighbour_gaps(totals, value, tie_break, descending)
+    falling = totals.withColumn("_falling", F.col(value) if descending else -F.col(value))
+    return leaderboard(falling, "_falling", tie_break).drop("_falling", "position", "rank")
+
 
 def with_neighbour_gaps(
     totals: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import look_up
 from faunaflow.operators.ordering import chunk_number
+from faunaflow.operators.spreading import spread_small
 from faunaflow.sources.scratch import materialize
 
 SKETCH_SIZE = 6
@@ -81,9 +82,9 @@ def _candidates(distinct: DataFrame, threshold: Fraction, min_size: int, recall:
     sketch_size, orders = _sketch_plan(threshold, min_size, recall)
     shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(item, "seed")))
     sketches = materialize(
-        distinct.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders)))).select(
-            "set_id", F.xxhash64(F.slice(shuffled, 1, sketch_size)).alias("sketch")
-        )
+        spread_small(distinct, "set_id")
+        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .select("set_id", F.xxhash64(F.slice(shuffled, 1, sketch_size)).alias("sketch"))
     )
     shared = sketches.groupBy("sketch").count().where("count > 1")
     met = _pairs_in_tiles(look_up(sketches, shared, ["sketch"]), "sketch", "set_id", F.col("count"))

@@ -1,0 +1,18 @@
+"""Using all cores on a small table."""
+
+from pyspark.sql import DataFrame
+
+_FEW_SPLITS = 16
+
+
+def spread_small(table: DataFrame, key: str) -> DataFrame:
+    """Partition a stored table by `key` if it has too few splits to keep the cores busy.
+
+    Spark cuts a table into splits of a few megabytes as long as there are idle cores, so only a
+    table of some tens of megabytes is ever shuffled here. A larger one is returned as it is, and
+    keeps its partial aggregation ahead of any shuffle.
+    """
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, _FEW_SPLITS)
+    if 2 * table.rdd.getNumPartitions() > tasks:
+        return table
+    return table.repartition(tasks, key)

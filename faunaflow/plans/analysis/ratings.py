@@ -102,7 +102,7 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_
     estimates = F.percentile_approx("stat_value", list(QUANTILES.values()), accuracy)
     return (
         warehouse.stat_values()
-        .join(warehouse.table("creature_types").distinct(), "creature_id")
+        .join(warehouse.per_creature("creature_types").distinct(), "creature_id")
         .groupBy("type_id", "stat_id")
         .agg(F.count("*").alias("creature_count"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[i] for i, name in enumerate(QUANTILES)})

@@ -10,10 +10,17 @@ from faunaflow.kinds import CREATURE, LOADED_KINDS, by_kind, is_kind
 from faunaflow.operators.constraints import enforce
 from faunaflow.operators.joins import look_up
 from faunaflow.operators.ordering import with_previous
-from faunaflow.plans.extract.documents import FETCH_ORDER, UNREADABLE, typed_records, with_document
+from faunaflow.plans.extract.catalogs import listed_requests
+from faunaflow.plans.extract.documents import (
+    FETCH_ORDER,
+    UNREADABLE,
+    trim_documents,
+    typed_records,
+    with_document,
+)
 from faunaflow.registry import job
 from faunaflow.sources.scratch import materialize
-from faunaflow.sources.tables import read_for_parsing
+from faunaflow.sources.tables import read_for_parsing, read_table
 
 
 @job
@@ -24,14 +31,13 @@ def check_required_keys(spark: SparkSession, data_dir: str, strict: bool = False
     raises.
     """
     responses = read_for_parsing(spark, data_dir, "api_responses")
-    document = F.col("document")
-    problems = F.when(
-        is_object(document), by_kind(LOADED_KINDS, lambda kind: key_problems(document, kind.document))
-    ).otherwise(problem_at("$", UNREADABLE))
+    complete = by_kind(LOADED_KINDS, lambda kind: is_complete("document", kind.document))
+    missing = by_kind(LOADED_KINDS, lambda kind: key_problems("document", kind.document))
+    problems = F.when(is_object("document"), missing).otherwise(problem_at("$", UNREADABLE))
     findings = (
         with_document(responses.where(is_kind(*LOADED_KINDS) & is_success()))
         # The quick test spares the complete documents, nearly all, the search key by key.
-        .where(~by_kind(LOADED_KINDS, lambda kind: is_complete(document, kind.document)))
+        .where(~complete)
         .select("response_id", F.inline(problems))
         .groupBy("response_id", "key_path", "problem")
         .agg(F.count("*").alias("occurrences"))
@@ -39,6 +45,31 @@ def check_required_keys(spark: SparkSession, data_dir: str, strict: bool = False
     return enforce(findings, "a document lacks a required key", strict)
 
 
+@job
+def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed URLs that never gave a usable document in any run: the list to fetch again.
+
+    `reason` is what went wrong with the last attempt, or 'never_requested'.
+    """
+    pages = read_table(spark, data_dir, "catalog_pages").where(is_kind(*LOADED_KINDS))
+    listed = listed_requests(pages).groupBy("kind", "url").agg(F.count("*").alias("listing_runs"))
+    attempts = (
+        trim_documents(read_for_parsing(spark, data_dir, "api_responses"), LOADED_KINDS)
+        .groupBy("kind", "url")
+        .agg(
+            F.count("*").alias("attempt_count"),
+            F.count("reason").alias("rejected_count"),
+            F.max_by("reason", F.struct(*FETCH_ORDER)).alias("reason"),
+        )
+    )
+    return (
+        listed.join(attempts, ["kind", "url"], "left")
+        .where("attempt_count <=> rejected_count")
+        .drop("rejected_count")
+        .fillna({"attempt_count": 0, "reason": "never_requested"})
+    )
+
+
 @job
 def document_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys of each kind of document, to notice new, vanished or rare fields."""

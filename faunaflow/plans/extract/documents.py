@@ -39,7 +39,7 @@ def trim_documents(responses: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         document = F.col(f"_{kind.name}")
         return F.when(document.isNotNull(), F.to_variant_object(kind.project(document)))
 
-    fault = F.when(is_object(F.col("document")), INCOMPLETE).otherwise(UNREADABLE)
+    fault = F.when(is_object("document"), INCOMPLETE).otherwise(UNREADABLE)
     return (
         with_document(responses.where(is_kind(*kinds)))
         .withColumns(accepted)
@@ -66,8 +66,8 @@ def _typed(kind: Kind) -> Column:
 
 def _is_accepted(kind: Kind) -> Column:
     if kind.accepts is None:
-        return is_complete(F.col("document"), kind.document)
-    return is_object(F.col("document")) & kind.accepts(_typed(kind))
+        return is_complete("document", kind.document)
+    return is_object("document") & kind.accepts(_typed(kind))
 
 
 @job

@@ -13,6 +13,7 @@ from faunaflow.kinds import CREATURE, GENERATION, LOOKUP_KINDS, MOVE, STAT, TYPE
 from faunaflow.operators.history import Calendar
 from faunaflow.operators.joins import stack
 from faunaflow.operators.latest import latest_per_key
+from faunaflow.operators.spreading import spread_small
 from faunaflow.sources.tables import read_table
 
 # The dimensions that each bridge links. Their ids, in this order, are the bridge's key.
@@ -55,6 +56,10 @@ class Warehouse:
         """A stored table, repeats and all."""
         return stack(read_table(self.spark, data_dir, name) for data_dir in self.data_dirs)
 
+    def per_creature(self, name: str) -> DataFrame:
+        """Like `table`, for work that groups or joins by creature."""
+        return spread_small(self.table(name), "creature_id")
+
     def dimension(self, kind: Kind) -> DataFrame:
         """(<kind>_id, <kind>_name) for every stored row of a dimension."""
         rows = self.table(dimension_table(kind))
@@ -70,16 +75,16 @@ class Warehouse:
     def latest_creatures(self, **totals: Column) -> DataFrame:
         """Each creature's last loaded row; the greatest name and debut break a tie."""
         order = ["amnd_date", "name", "generation_id"]
-        return latest_per_key(self.table("creatures"), ["creature_id"], order, **totals)
+        return latest_per_key(self.per_creature("creatures"), ["creature_id"], order, **totals)
 
     def debuts(self) -> DataFrame:
         """(creature_id, debut): the earliest generation that any load gave the creature."""
-        dated = self.table("creatures").where("generation_id is not null")
+        dated = self.per_creature("creatures").where("generation_id is not null")
         return dated.groupBy("creature_id").agg(F.min("generation_id").alias("debut"))
 
     def stat_values(self) -> DataFrame:
         """(creature_id, stat_id, stat_value), taking the greatest where a stat has several."""
-        stats = self.table("creature_stats").groupBy("creature_id", "stat_id")
+        stats = self.per_creature("creature_stats").groupBy("creature_id", "stat_id")
         return stats.agg(F.max("stat_value").alias("stat_value"))
 
     def ratings(self) -> DataFrame:
@@ -98,4 +103,4 @@ class Warehouse:
     def _id_sets(self, bridge: str, column: str) -> DataFrame:
         # Repeats vanish before the shuffle, so a set never outgrows the ids in use.
         ids = F.sort_array(F.collect_set(column))
-        return self.table(bridge).groupBy("creature_id").agg(ids.alias(f"{column}s"))
+        return self.per_creature(bridge).groupBy("creature_id").agg(ids.alias(f"{column}s"))

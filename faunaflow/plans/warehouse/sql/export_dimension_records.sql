@@ -1,0 +1,10 @@
+with members as (
+    select kind, lookup_id as id, name from lookups where kind in ('type', 'move', 'stat')
+    union all select 'generation', generation_id, name from generations
+)
+select kind, id,
+       'processed_' || kind || '_part_'
+           || ((row_number() over (partition by kind order by id) - 1) // 100 + 1) || '.json' as file_name,
+       to_json({id: id, name: min(name)})::varchar as record
+from members where name is not null
+group by kind, id

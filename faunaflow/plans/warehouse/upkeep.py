@@ -75,10 +75,10 @@ def move_link_changes(bridge: DataFrame, moves: DataFrame, changes: DataFrame) -
     known = moves.unionByName(new_moves.selectExpr("id as move_id", "name as move_name")).distinct()
     named = decided.select("creature_id", F.explode("moves").alias("move_name"))
     wanted = named.join(known, "move_name").select(*_MOVE_LINK, F.lit(True).alias("wanted"))
-    stored = bridge.join(decided, "creature_id", "left_semi").withColumn("wanted", F.lit(False))
+    stored = look_up(bridge, decided, ["creature_id"], "left_semi")
     link_change = F.when(F.bool_and("wanted"), "add").when(~F.bool_or("wanted"), "remove")
     return (
-        wanted.unionByName(stored)
+        wanted.unionByName(stored.withColumn("wanted", F.lit(False)))
         .groupBy(*_MOVE_LINK)
         .agg(link_change.alias("link_change"))
         .where("link_change is not null")
@@ -167,7 +167,7 @@ def _one_row_per_key(warehouse: Warehouse, table: str) -> DataFrame:
         return warehouse.latest_creatures(
             copies=F.count("*"), conflicting=F.min(content) != F.max(content)
         )
-    keys = warehouse.table(table).groupBy(*bridge_key(table))
+    keys = warehouse.per_creature(table).groupBy(*bridge_key(table))
     if table == "creature_stats":
         return keys.agg(
             F.max("stat_value").alias("stat_value"),

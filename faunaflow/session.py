@@ -15,6 +15,10 @@ SETTINGS = {
     ),
     # Recording the Python call site of every column slows plan building in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more plans than the default cache of compiled code holds, and with isolated
+    # artifacts each streaming query would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

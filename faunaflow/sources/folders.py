@@ -59,6 +59,12 @@ class Folder:
         finally:
             self._file_system.delete(draft._hadoop_path, True)
 
+    def temporary(self) -> Folder:
+        """A new, empty subfolder that is removed when the application ends."""
+        folder = (self / f"step-{uuid.uuid4().hex}").create()
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
     def publish_as(self, target: Folder) -> None:
         """Rename this draft to `target`, unless an earlier attempt has already published it."""
         if target.exists():

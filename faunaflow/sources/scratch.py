@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from faunaflow.sources.folders import Folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new path that every executor can reach. One application's paths share a parent."""
-    application = f"faunaflow-{spark.sparkContext.applicationId}"
-    return Folder(spark, f"{_shared_root(spark)}/{application}/{purpose}-{uuid.uuid4().hex}")
-
-
 def work_folder(spark: SparkSession, work_dir: str | None) -> Folder:
-    """Where a job keeps its tables and files: `work_dir`, or else a new scratch folder."""
-    return Folder(spark, work_dir) if work_dir else scratch_folder(spark, "work")
+    """Where a job keeps its tables and files: `work_dir`, or else a new shared folder."""
+    if work_dir:
+        return Folder(spark, work_dir)
+    return _application_folder(spark) / f"work-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -24,18 +20,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the
     columns they need, and Spark chooses between broadcast and shuffle by the table's real size.
+    The table lasts as long as the application.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "step").path
+    path = (_application_folder(spark).temporary() / "rows").path
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _shared_root(spark)) / f"faunaflow-{spark.sparkContext.applicationId}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="faunaflow-"))

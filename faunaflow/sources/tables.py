@@ -6,6 +6,8 @@ A data folder holds one `<table>.parquet` per table, either a file or a folder o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from faunaflow.operators.spreading import spread_small
+
 AUDIT_COLUMNS = ("filename", "amnd_user", "amnd_date")
 AUDIT_SCHEMA = "filename string, amnd_user string, amnd_date timestamp_ntz"
 
@@ -44,14 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON text, in enough partitions to keep every core parsing.
-
-    JSON compresses so well that a file of one split can hold a lot of work. A table with at
-    least one split per core is read as it is, without a shuffle.
-    """
+    """A table of JSON text, which compresses so well that even a small file is a lot of work."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    unique_key = table.columns[0]
-    return table.repartition(cores, unique_key)
+    return spread_small(table, key=table.columns[0])

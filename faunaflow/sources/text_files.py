@@ -22,6 +22,7 @@ from faunaflow.sources.folders import Folder
 # File systems limit a name to 255 bytes. A longer one is continued in a subfolder.
 _LONGEST_NAME = 240
 _CONTINUATION = "%/%"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_text_files(folder: Folder) -> DataFrame:
@@ -30,8 +31,15 @@ def read_text_files(folder: Folder) -> DataFrame:
 
 
 def watch_text_files(folder: Folder, files_per_increment: int | None = None) -> DataFrame:
-    """Like `read_text_files`, as a stream that yields each file once, however old it is."""
-    reader = folder.spark.readStream.option("maxFileAge", "36500d")
+    """Like `read_text_files`, as a stream that yields each file once, however old it is.
+
+    Spark looks up each new file in a task of its own, which takes longer than loading it. Unless
+    the session limits the number of listing tasks, this sets it to the number of cores.
+    """
+    spark = folder.spark
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     return _files(reader, folder)

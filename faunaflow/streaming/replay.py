@@ -10,27 +10,34 @@ from pyspark.sql import functions as F
 from faunaflow.functions.file_names import base_name
 from faunaflow.operators.ordering import split_by_time
 from faunaflow.sources.folders import Folder
-from faunaflow.sources.stored import AppendTable
+from faunaflow.sources.stored import NOTHING_STORED, AppendTable
 from faunaflow.sources.tables import SCHEMAS, read_for_parsing
 from faunaflow.sources.text_files import watch_text_files, write_text_files
 from faunaflow.streaming.jobs import StreamJob, drain
 
 DELIVERIES = 2
 
-_ARRIVAL_TIMES = {
-    "staged_changes": "amnd_date",
-    "api_responses": "fetched_at",
-    "catalog_pages": "fetched_at",
+_KEY_AND_TIME = {
+    "staged_changes": ("change_id", "amnd_date"),
+    "api_responses": ("response_id", "fetched_at"),
+    "catalog_pages": ("page_id", "fetched_at"),
 }
 
 
 def replay_table(
     data_dir: str, table: str, work: Folder, *jobs: StreamJob, deliveries: int = DELIVERIES
 ) -> None:
-    """Append the rows of `table` to a feed in `work`, which `jobs` consume as a stream."""
+    """Append the rows of `table` to a feed in `work`, which `jobs` consume as a stream.
+
+    Rows that the feed already has are not delivered again, so a table may grow between calls.
+    """
     rows = read_for_parsing(work.spark, data_dir, table)
+    unique_key, arrival_time = _KEY_AND_TIME[table]
     feed = AppendTable(work / "feed", SCHEMAS[table])
-    for number, delivery in enumerate(split_by_time(rows, _ARRIVAL_TIMES[table], deliveries)):
+    delivered = feed.last_increment()
+    if delivered != NOTHING_STORED:
+        rows = rows.join(feed.read(), unique_key, "left_anti")
+    for number, delivery in enumerate(split_by_time(rows, arrival_time, deliveries), delivered + 1):
         feed.append(delivery, number)
         drain(feed.read_stream(), *jobs)
 

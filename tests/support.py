@@ -1,13 +1,17 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for stopping a job half way."""
 
+import itertools
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from faunaflow.sources.folders import Folder
 from faunaflow.sources.tables import SCHEMAS
 from faunaflow.sql_twins import twin_sql
 
@@ -66,6 +70,21 @@ def assert_matches_twin(name: str, result: DataFrame, data_dir: str) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
 
 
+@contextmanager
+def stopping_at(commit: int, where: str = "") -> Iterator[None]:
+    """The block must fail, as a stop is staged just before its `commit`-th rename into `where`."""
+    publish_as, commits = Folder.publish_as, itertools.count(1)
+
+    def publish_or_stop(draft: Folder, target: Folder) -> None:
+        if where in target.path and next(commits) >= commit:
+            raise RuntimeError("staged stop")
+        publish_as(draft, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged stop"):
+        patch.setattr(Folder, "publish_as", publish_or_stop)
+        yield
+
+
 def _with_canonical_json(rows: list[tuple]) -> list[tuple]:
     return [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows]
 
