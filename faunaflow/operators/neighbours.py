@@ -70,11 +70,16 @@ def _curve_keys(curves: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _search_block(rows: pa.Table, count: int) -> pa.Table:
+    rows = rows.sort_by("id")
     ids, vectors = rows["id"].to_numpy(), as_matrix(rows["vector"])
-    squares = sum(np.subtract.outer(axis, axis) ** 2 for axis in vectors.T.copy())
-    np.fill_diagonal(squares, np.inf)
-    points, _, others, nearest = smallest_per_row(squares, count)
-    found = pa.StructArray.from_arrays([np.sqrt(nearest), ids[others]], ["distance", "neighbour_id"])
+    # Within a row, |b|² - 2ab orders the others as the distance does. Centring keeps it precise.
+    centred = vectors - np.median(vectors, axis=0)
+    remoteness = centred @ (-2 * centred.T)
+    remoteness += np.square(centred).sum(axis=1)
+    np.fill_diagonal(remoteness, np.inf)
+    points, _, others, _ = smallest_per_row(remoteness, count)
+    distances = np.linalg.norm(vectors[points] - vectors[others], axis=1)
+    found = pa.StructArray.from_arrays([distances, ids[others]], ["distance", "neighbour_id"])
     offsets = np.arange(len(ids) + 1, dtype=np.int32) * (len(found) // len(ids))
     lists = pa.ListArray.from_arrays(offsets, found.take(np.argsort(points)))
     return pa.table({"id": ids, "nearest": lists})

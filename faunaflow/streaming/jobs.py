@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder with their tables and their position in the stream."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,9 +54,10 @@ class AppendingJob(StreamJob):
 
 
 class IncrementalJob(StreamJob):
-    """A job that updates several tables from each micro-batch, called an *increment*."""
+    """A job that updates its tables from each micro-batch, called an *increment*."""
 
     output_mode = "append"
+    reads_rows_once = False
 
     @abstractmethod
     def process(self, rows: DataFrame, increment: int) -> None:
@@ -69,10 +71,8 @@ class IncrementalJob(StreamJob):
         return transformed.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
 
     def _run_batch(self, batch: DataFrame, increment: int) -> None:
-        with cached(batch):
-            # Stream state is committed only if the batch is read, which a replay might skip.
-            if batch.count():
-                self.process(batch, increment)
+        with nullcontext() if self.reads_rows_once else cached(batch):
+            self.process(batch, increment)
 
 
 def drain(stream: DataFrame, *jobs: StreamJob) -> None:

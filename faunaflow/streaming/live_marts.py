@@ -55,6 +55,8 @@ class MovePopularity(IncrementalJob):
         )
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        # The stream's state is committed only if the rows are read, which a replay would skip.
+        rows.count()
         # The stored bridge is counted once; later increments find version 0 in place.
         self._stored_links.write(link_counts(self._stored.table("creature_moves"), MOVE), 0)
         new_moves = rows.where("move_id is not null").selectExpr(
@@ -147,6 +149,8 @@ class CurrentRatings(IncrementalJob):
     A delete is kept as a marker, so that an older change that comes late cannot undo it.
     """
 
+    reads_rows_once = True
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._ratings = MergedTable(

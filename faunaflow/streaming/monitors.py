@@ -30,6 +30,8 @@ _SNAPSHOT_SCHEMA = (
 class LoadWindows(IncrementalJob):
     """Counts the changes of each load interval, kind and file."""
 
+    reads_rows_once = True
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._files = MergedTable(

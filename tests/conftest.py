@@ -6,20 +6,18 @@ import pytest
 from faunaflow.session import build_session
 from faunaflow.sources.folders import Folder
 from tests.made_up import write_tables
+from tests.support import AS_AT_SCALE
 from tests.unruly import unruly_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[2]",
+        "local[*]",
         {
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # The tests are many short queries, for which the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -76,9 +74,4 @@ def configure(spark):
 @pytest.fixture
 def as_at_scale(configure):
     """Plans as for large tables: nothing is broadcast, and small partitions stay apart."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_AT_SCALE)

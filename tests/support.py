@@ -25,6 +25,10 @@ DUCKDB_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 ORDERED_JOBS = {
     "creature_rating",
     "history_lookup",
