@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +44,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     function = all_jobs()[options.job]
     given = {"work_dir": options.work, "strict": options.strict}
     given = {name: value for name, value in given.items() if value}
-    for name in given.keys() - inspect.signature(function).parameters.keys():
-        raise SystemExit(f"{options.job} takes no {name}")
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{options.job} takes no {' and no '.join(sorted(unknown))}")
     return function(spark, options.data, **given)
 
 
@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs that `run` knows")
 
-    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(action=action)
         added.add_argument("--master", help="Spark master, such as local[8]")

@@ -74,7 +74,9 @@ def similar_pairs(
     )
 
 
-def _candidates(distinct: DataFrame, threshold: Fraction, min_size: int, recall: float) -> DataFrame:
+def _candidates(
+    distinct: DataFrame, threshold: Fraction, min_size: int, recall: float
+) -> DataFrame:
     """Pairs of sets whose first few items are the same in one of several random item orders.
 
     Unlike a band of separate min-hashes, such a sketch cannot be filled by one very common item.

@@ -43,13 +43,13 @@ def predict_type_from_moves(
         .agg(F.sum("vote").alias("votes"))
         .groupBy("creature_id", "is_held_out")
         .agg(
-            F.min_by("type_id", F.struct(F.isnull("votes"), -F.col("votes"), "type_id")).alias("won"),
+            F.max_by("type_id", F.struct("votes", "type_id")).alias("winner"),
             (F.max("votes") / F.sum("votes")).alias("vote_share"),
         )
         .select(
             "creature_id",
             "is_held_out",
-            F.coalesce("won", most_common).alias("predicted_type_id"),
+            F.coalesce("winner", most_common).alias("predicted_type_id"),
             F.coalesce("vote_share", F.lit(0.0)).alias("confidence"),
         )
         .where("predicted_type_id is not null")
@@ -57,7 +57,7 @@ def predict_type_from_moves(
 
 
 def _move_votes(training: DataFrame) -> DataFrame:
-    """(move_id, type_id, vote). Votes are whole millionths, so their sums do not depend on order."""
+    """(move_id, type_id, vote). Votes are whole millionths, so that their sums are exact."""
     known = training.select("type_ids", F.explode("move_ids").alias("move_id"))
     knowers = known.groupBy("move_id").agg(F.count("*").alias("knowers"))
     by_type = known.withColumn("type_id", F.explode("type_ids")).groupBy("move_id", "type_id")

@@ -97,7 +97,10 @@ def stat_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_stat_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
-    """The spread of every stat within every type; a quantile's rank is off by 1/accuracy at most."""
+    """Estimated low, median, high and top values of every stat within every type.
+
+    An estimate's rank is off by at most one part in `accuracy`.
+    """
     warehouse = Warehouse(spark, data_dir)
     estimates = F.percentile_approx("stat_value", list(QUANTILES.values()), accuracy)
     return (

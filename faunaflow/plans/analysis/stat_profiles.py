@@ -1,5 +1,7 @@
 """Creatures as points in the space of the six core stats: neighbours, builds and gaps."""
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -138,15 +140,12 @@ def _regressions(training: DataFrame) -> list[Column]:
     """For each core stat, its least-squares estimate from the other five.
 
     One covariance matrix serves all six regressions, so the data is not read once per stat.
+    Without training creatures, the estimate is the mean of the other five.
     """
     quartiles = training.agg(*(F.percentile_approx(v, [0.25, 0.75]) for v in VALUES)).first()
     if quartiles[0] is None:
         return [F.expr(f"({' + '.join(_without(VALUES, i))}) / 5") for i in range(CORE_STATS)]
-    fenced = [
-        F.least(F.greatest(F.col(value), F.lit(low - reach)), F.lit(high + reach))
-        for value, (low, high) in zip(VALUES, quartiles)
-        for reach in [_FENCE * (high - low + 1.0)]
-    ]
+    fenced = [_fenced(value, *bounds) for value, bounds in zip(VALUES, quartiles)]
     means, covariances = (
         training.select(*fenced)
         .toDF(*VALUES)
@@ -166,5 +165,10 @@ def _regressions(training: DataFrame) -> list[Column]:
     return estimates
 
 
-def _without(items, index: int) -> list:
+def _fenced(value: str, low_quartile: int, high_quartile: int) -> Column:
+    reach = _FENCE * (high_quartile - low_quartile + 1.0)
+    return F.least(F.greatest(value, F.lit(low_quartile - reach)), F.lit(high_quartile + reach))
+
+
+def _without(items: Iterable, index: int) -> list:
     return [item for place, item in enumerate(items) if place != index]

@@ -33,7 +33,8 @@ def type_popularity_by_generation(spark: SparkSession, data_dir: str) -> DataFra
     calendar = warehouse.calendar
 
     def per_generation(spans: DataFrame, total: str, *keys: str) -> DataFrame:
-        counts = each_period(spans.groupBy(*keys, "first", "last").count(), calendar, "generation_id")
+        per_span = spans.groupBy(*keys, "first", "last").count()
+        counts = each_period(per_span, calendar, "generation_id")
         return counts.groupBy("generation_id", *keys).agg(F.sum("count").alias(total))
 
     lifetimes = warehouse.debuts().select(

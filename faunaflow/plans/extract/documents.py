@@ -27,7 +27,7 @@ def with_document(responses: DataFrame) -> DataFrame:
 
 
 def trim_documents(responses: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Judge and trim the responses of all `kinds` in one pass.
+    """Check and trim the responses of all `kinds` in one pass.
 
     Each row gets either its raw `record`, as a VARIANT, or the `reason` for having none.
     """

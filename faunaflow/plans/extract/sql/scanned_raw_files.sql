@@ -20,7 +20,7 @@ texts as (
     select file_path as text_id, kind, try_cast(file_text as json) as doc
     from files where kind in (select kind from paths)
 ),
-verdicts as (
+checked as (
     select text_id as file_path, kind, doc,
            case when json_type(doc) is distinct from 'OBJECT' then 'unreadable'
                 when text_id in (select text_id from ({{shape_problems}})) then 'incomplete'
@@ -30,4 +30,4 @@ verdicts as (
 select file_path, kind, status, {{record_keys}},
        if(kind = 'creature', record ->> '$.species', null) as species,
        if(kind = 'generation', record ->> '$.species[*]', null) as members
-from (select *, if(status = 'ok', doc, null) as record from verdicts)
+from (select *, if(status = 'ok', doc, null) as record from checked)

@@ -44,10 +44,13 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The names inside that start with `prefix`; none if the folder does not exist."""
-        if not self.exists():
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not entries:
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # The paths leave the JVM as one text, "{parent/a,parent/b}", instead of one call each.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = f",{listing}".split(f",{paths[0].getParent()}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
     @contextmanager
@@ -73,9 +76,12 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

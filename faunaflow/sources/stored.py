@@ -4,7 +4,8 @@ Every write carries a number, usually the micro-batch id. A number that is alrea
 skipped, and nothing stored is ever rewritten or removed.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Container
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +56,11 @@ class AppendTable:
         reader = self.folder.spark.read.schema(f"{self._schema}, increment bigint")
         return reader.parquet(self.folder.create().path)
 
-    def read_increment(self, increment: int) -> DataFrame:
-        """The rows of one increment, found without listing the others."""
-        tables = self._tables(self.folder.create())
-        folders = (self.folder / f"{table}increment={increment}" for table in tables)
+    def read_increments(self, wanted: Container[int]) -> DataFrame:
+        """The rows of some increments, without listing the files of the others."""
+        parts = (part for part in self._parts(self.folder.create()) if _number(part) in wanted)
         reader = self.folder.spark.read.schema(self._schema).option("basePath", self.folder.path)
-        return reader.parquet(*(part.path for part in folders if part.exists())).drop("increment")
+        return reader.parquet(*((self.folder / part).path for part in parts)).drop("increment")
 
     def read_stream(self) -> DataFrame:
         """The table as a stream of appended rows. Each consumer keeps its own position."""
@@ -143,11 +143,9 @@ class MergedTable:
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One row per key, as it stood before increment `before` and only for `keys`, if given."""
-        wanted = F.col("increment") > self._snapshots.last_version(before)
-        if before is not None:
-            wanted &= F.col("increment") < before
-        recent = self._upserts.read_numbered().where(wanted).drop("increment")
-        rows = self._snapshots.read(before).unionByName(recent)
+        end = sys.maxsize if before is None else before
+        recent = self._upserts.read_increments(range(self._snapshots.last_version(end) + 1, end))
+        rows = self._snapshots.read(end).unionByName(recent)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows)

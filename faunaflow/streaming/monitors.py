@@ -107,14 +107,13 @@ class FetchOutages(IncrementalJob):
 
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Join stretches that are at most the gap apart. `url_count` is null if it is outdated."""
-        earlier = (
-            Window.partitionBy("kind").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        by_start = Window.partitionBy("kind").orderBy("started_at")
+        earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
         pause = epoch_micros(F.col("started_at")) - epoch_micros(F.max("ended_at").over(earlier))
         continues = pause <= self._gap_seconds * MICROS_PER_SECOND
         return (
             stretches.withColumn("opened", F.when(continues, None).otherwise(F.col("started_at")))
-            .withColumn("started_at", F.coalesce("opened", F.max("opened").over(earlier)))
+            .withColumn("started_at", F.max("opened").over(by_start))
             .groupBy("kind", "started_at")
             .agg(
                 F.max("ended_at").alias("ended_at"),

@@ -60,7 +60,8 @@ def test_only_the_moves_of_changed_creatures_are_replaced(spark, tables, folder)
     ]
     updated = spark.read.parquet(f"{folder.path}/creature_moves/version=0")
     assert rows_of(updated) == [(1, 2), (1, 3), (3, 1), (3, 1)]
-    moves, changes = Warehouse(spark, data).dimension(MOVE), read_table(spark, data, "staged_changes")
+    moves = Warehouse(spark, data).dimension(MOVE)
+    changes = read_table(spark, data, "staged_changes")
     assert upkeep.move_link_changes(updated, moves, changes).isEmpty()
 
 

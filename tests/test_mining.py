@@ -192,7 +192,8 @@ def test_predicted_types_beat_the_most_common_one(spark, medium_dir):
     types, knowing = sets_of(medium_dir, "creature_types"), sets_of(medium_dir, "creature_moves")
     held_out = {id for id in knowing if id in types and id % 5 == 0}
     training = Counter(t for id in knowing.keys() & types.keys() - held_out for t in types[id])
-    found = {row[0]: row for row in move_models.predict_type_from_moves(spark, medium_dir).collect()}
+    predictions = move_models.predict_type_from_moves(spark, medium_dir).collect()
+    found = {row.creature_id: row for row in predictions}
     assert found.keys() == held_out | (knowing.keys() - types.keys())
     assert all(0 <= row.confidence <= 1 and row[2] in training for row in found.values())
     hits = np.mean([found[id].predicted_type_id in types[id] for id in held_out])

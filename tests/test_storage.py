@@ -37,8 +37,8 @@ def test_a_split_increment_is_completed_after_a_stop(folder, rows):
     table.append(rows(a=1, b=2), 0)
     table.append(rows(b=3), 1)
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("b", 3)]
-    assert rows_of(table.read_increment(1), "key", "n") == [("b", 3)]
-    assert table.read_increment(7).isEmpty()
+    assert rows_of(table.read_increments([1]), "key", "n") == [("b", 3)]
+    assert table.read_increments([7]).isEmpty()
 
 
 def test_a_failed_write_leaves_the_previous_version(folder, rows):

@@ -71,7 +71,8 @@ def test_the_warehouse_load_resumes_from_half_an_increment(spark, unruly_dir, fo
     for commit, where in [(2, "/staging/"), (1, "creature_stats.parquet")]:
         with stopping_at(commit, where):
             warehouse_load(spark, unruly_dir, folder.path)
-    assert_matches_twin("warehouse_load", warehouse_load(spark, unruly_dir, folder.path), unruly_dir)
+    appended = warehouse_load(spark, unruly_dir, folder.path)
+    assert_matches_twin("warehouse_load", appended, unruly_dir)
 
 
 def test_the_warehouse_load_stamps_quarantines_and_reports(spark, tables, folder):
@@ -121,13 +122,13 @@ def test_a_fact_waits_for_both_dimensions_and_meets_later_namesakes(folder, deli
     ]
     for increment, (row, appended) in enumerate(arrivals):
         deliver([row], load)
-        assert rows_of(load.writer.table.read_increment(increment)) == appended
+        assert rows_of(load.writer.table.read_increments([increment])) == appended
 
 
 def test_a_new_name_does_not_reread_resolved_facts(folder, deliver):
     load = BridgeLoad(folder, MOVES)
-    first = [change(1, "move", {"id": 1, "name": "a"}), change(2, "creature", creature(7, moves="ab"))]
-    deliver(first, load)
+    knows_both = creature(7, moves=["a", "b"])
+    deliver([change(1, "move", {"id": 1, "name": "a"}), change(2, "creature", knows_both)], load)
     # The resolved facts are damaged on purpose, so that reading them would fail.
     [resolved] = Path(folder.path).glob("facts/*/waiting=false/*/*.parquet")
     resolved.write_text("not parquet")
