@@ -49,7 +49,8 @@ class Calendar:
 
     def first_position_from(self, period: Column) -> Column:
         """The first position at or after `period`, which need not be in the calendar."""
-        return F.size(F.filter(_literals(self.periods), lambda known: known < period)) + 1
+        slotted_in = F.sort_array(F.array_append(_literals(self.periods), period))
+        return F.array_position(slotted_in, period).cast("int")
 
     def period_at(self, position: str) -> Column:
         """The period at a position; null past the end."""
@@ -101,9 +102,11 @@ def value_spans(
     current_values = current.select(key, F.lit(len(calendar) + 1).alias("version"), value)
     past_values = _tagged(past, calendar).select(key, "version", value)
     values = current_values.unionByName(past_values).groupBy(key, "version", value).count()
+    # Compared as a difference, the version is no join key, so the spans keep their partitioning.
+    of_version = F.expr(f"{key} = _owner and version - _version = 0")
     return (
         version_spans(debuts, past, key, calendar)
-        .join(values, [key, "version"], "left")
+        .join(values.toDF("_owner", "_version", value, "count"), of_version, "left")
         .withColumn("copies", F.col("copies") * F.coalesce("count", F.lit(1)))
         .select(key, value, "debut_position", "first", "last", "copies")
     )
@@ -130,20 +133,21 @@ def each_period(spans: DataFrame, calendar: Calendar, period: str) -> DataFrame:
 def each_copy(spans: DataFrame, calendar: Calendar, period: str) -> DataFrame:
     """Like `each_period`, with every copy of a span and of a period written out as a row.
 
-    A span with very many copies is first cut into pieces, which are spread over the tasks.
+    A span with very many copies is first cut into pieces, which are spread over the tasks. The
+    column `piece` tells them apart, so that a later sort can keep equal rows spread out too.
     """
-    pieces = spans.withColumn("_offset", F.lit(0))
+    pieces = spans.withColumn("piece", F.lit(0))
     for size in _PIECE_SIZES:
         pieces = _cut_copies(pieces, size)
     periods = each_period(pieces.repartition(*pieces.columns), calendar, period)
     repeats = F.sequence(F.lit(1), F.col("copies") * calendar.copies_at("period_position"))
-    return periods.withColumn("_copy", F.explode(repeats)).drop("_offset", "_copy", "copies")
+    return periods.withColumn("_copy", F.explode(repeats)).drop("_copy", "copies")
 
 
 def _cut_copies(spans: DataFrame, size: int) -> DataFrame:
-    """Replace each span by pieces of at most `size` copies, told apart by their `_offset`."""
+    """Replace each span by pieces of at most `size` copies, whose `piece` is their first copy."""
     cuts = spans.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) as _cut")
-    shares = {"copies": f"least(copies - _cut, {size})", "_offset": "_offset + _cut"}
+    shares = {"copies": f"least(copies - _cut, {size})", "piece": "piece + _cut"}
     return cuts.selectExpr(*(f"{shares.get(name, name)} as {name}" for name in spans.columns))
 
 

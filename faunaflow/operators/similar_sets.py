@@ -7,7 +7,7 @@ collapsed first, so a set with very many copies is searched for only once.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import look_up
@@ -88,11 +88,38 @@ def _candidates(
         .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders))))
         .select("set_id", F.xxhash64(F.slice(shuffled, 1, sketch_size)).alias("sketch"))
     )
-    shared = sketches.groupBy("sketch").count().where("count > 1")
-    met = _pairs_in_tiles(look_up(sketches, shared, ["sketch"]), "sketch", "set_id", F.col("count"))
+    buckets = _shared_buckets(sketches)
+    crowded = F.col("count") > ROWS_PER_TILE
+    if not buckets.where(crowded).isEmpty():
+        split = _split_by_rare_items(buckets.where(crowded), distinct, threshold)
+        buckets = buckets.where(~crowded).unionByName(_shared_buckets(split))
+    met = _pairs_in_tiles(buckets, "sketch", "set_id", F.col("count"))
     return met.select("set_id_a", "set_id_b").distinct()
 
 
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The (set_id, sketch) whose sketch other sets have too, with their `count`."""
+    shared = sketches.groupBy("sketch").count().where("count > 1")
+    return materialize(look_up(sketches, shared, ["sketch"]))
+
+
+def _split_by_rare_items(buckets: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """Break up buckets that a common core of items has filled, without parting any similar pair.
+
+    A set can have only so many items that a similar set lacks. So if each takes one more than
+    that of its rarest items, the two are sure to take one in common.
+    """
+    members = distinct.join(buckets.select("set_id").distinct(), "set_id", "left_semi")
+    spare = F.expr(f"size(items) * {(1 - threshold).numerator}L div {threshold.denominator}")
+    items = members.select("set_id", spare.alias("spare"), F.explode("items").alias("item"))
+    rarest = (
+        look_up(items, items.groupBy("item").count(), ["item"])
+        .withColumn("rank", F.rank().over(Window.partitionBy("set_id").orderBy("count", "item")))
+        .where("rank <= spare + 1")
+    )
+    return buckets.join(rarest, "set_id").selectExpr("set_id", "xxhash64(sketch, item) as sketch")
+
+
 def _sketch_plan(threshold: Fraction, min_size: int, recall: float) -> tuple[int, int]:
     """The sketch size, and how many orders give the hardest qualifying pair that `recall`."""
     fewest_shared = math.ceil(2 * threshold / (1 + threshold) * min_size)

@@ -92,6 +92,18 @@ def test_a_set_with_very_many_copies_gives_each_pair_once(spark, tables):
     assert pairs.count() == pairs.distinct().count() == 1_100 * 1_099 // 2
 
 
+def test_pairs_are_found_among_many_sets_with_a_common_core(spark, tables):
+    # All sets share 20 moves and have 10 more. Only the two of a couple also share 7 of those.
+    sets = {
+        id: [*range(20), *(1_000 + id // 2 * 7 + k for k in range(7)), *range(-3 * id - 3, -3 * id)]
+        for id in range(2_400)
+    }
+    data = tables(creature_moves=[(id, move) for id in sets for move in sets[id]])
+    found = rows_of(moves.similar_movesets(spark, data))
+    assert set(found) <= {(id, id + 1, 27, 27 / 33) for id in range(0, 2_400, 2)}
+    assert len(found) == len(set(found)) >= 0.95 * 1_200
+
+
 def test_distinct_creatures_per_move_are_estimated_closely(spark, data):
     exact = duck(data).sql(
         f"""select move_id, debut, count(distinct creature_id)
