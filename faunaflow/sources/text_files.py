@@ -19,6 +19,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from faunaflow.sources.folders import Folder
 
+FILE_ENDING = "\n"
+
 # File systems limit a name to 255 bytes. A longer one is continued in a subfolder.
 _LONGEST_NAME = 240
 _CONTINUATION = "%/%"
@@ -46,7 +48,7 @@ def watch_text_files(folder: Folder, files_per_increment: int | None = None) ->
 
 
 def write_text_files(files: DataFrame, folder: Folder) -> None:
-    """Write one file per row, from the executors. Each file ends with a line break."""
+    """Write one file per row, from the executors. `FILE_ENDING` keeps an empty one visible."""
     written = files.select("kind", "file_path", "file_text").mapInArrow(
         partial(_write_files, folder.uri), "file_count bigint"
     )
@@ -91,6 +93,6 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 file_system.create_dir(parent)
                 parents.add(parent)
             with file_system.open_output_stream(f"{parent}/{hidden_name}") as stream:
-                stream.write(f"{row['file_text'] or ''}\n".encode())
+                stream.write(f"{row['file_text'] or ''}{FILE_ENDING}".encode())
             file_system.move(f"{parent}/{hidden_name}", path)
         yield pa.record_batch({"file_count": [batch.num_rows]})
