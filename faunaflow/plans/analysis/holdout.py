@@ -7,5 +7,5 @@ HOLD_OUT_EVERY = 5
 
 
 def is_held_out(every: int) -> Column:
-    """Whether `creature_id` is divisible by `every`. The choice is the same in every run."""
-    return F.col("creature_id") % every == 0
+    """Whether `creature_id` is divisible by `every`. With 0, no creature is held out."""
+    return F.col("creature_id") % every == 0 if every else F.lit(False)

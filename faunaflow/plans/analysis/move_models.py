@@ -1,6 +1,7 @@
 """Models that learn from the creatures' moves.
 
 Each keeps some known answers out of its training, so that its output can be scored on them.
+Pass `hold_out_every=0` to train on everything.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,11 @@ def recommend_moves(
 
     A held-out creature with two or more moves hides one of them, chosen by its id.
     """
-    hidden = F.expr(f"move_ids[int(pmod(creature_id div {hold_out_every:d}, size(move_ids)))]")
-    hides_one = is_held_out(hold_out_every) & (F.size("move_ids") >= 2)
-    visible = F.when(hides_one, F.array_remove("move_ids", hidden)).otherwise(F.col("move_ids"))
+    visible = F.col("move_ids")
+    if hold_out_every:
+        hidden = F.expr(f"move_ids[int(pmod(creature_id div {hold_out_every:d}, size(move_ids)))]")
+        hides_one = is_held_out(hold_out_every) & (F.size("move_ids") >= 2)
+        visible = F.when(hides_one, F.array_remove("move_ids", hidden)).otherwise(visible)
     baskets = Warehouse(spark, data_dir).move_sets().select("creature_id", visible)
     suggestions = recommend(baskets.toDF("id", "items"), count)
     return suggestions.toDF("creature_id", "position", "move_id", "score")

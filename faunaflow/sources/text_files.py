@@ -20,6 +20,8 @@ from pyspark.sql.streaming import DataStreamReader
 from faunaflow.sources.folders import Folder
 
 FILE_ENDING = "\n"
+# A backlog is loaded in steps of this many files, so that a stop never loses much work.
+FILES_PER_INCREMENT = 100_000
 
 # File systems limit a name to 255 bytes. A longer one is continued in a subfolder.
 _LONGEST_NAME = 240
@@ -32,7 +34,7 @@ def read_text_files(folder: Folder) -> DataFrame:
     return _files(folder.spark.read, folder)
 
 
-def watch_text_files(folder: Folder, files_per_increment: int | None = None) -> DataFrame:
+def watch_text_files(folder: Folder, files_per_increment: int = FILES_PER_INCREMENT) -> DataFrame:
     """Like `read_text_files`, as a stream that yields each file once, however old it is.
 
     Spark looks up each new file in a task of its own, which takes longer than loading it. Unless
@@ -41,9 +43,7 @@ def watch_text_files(folder: Folder, files_per_increment: int | None = None) ->
     spark = folder.spark
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_increment)
     return _files(reader, folder)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from faunaflow.operators.fan_out import cached
 from faunaflow.sources.folders import Folder
 
+# How often a running job looks for new rows.
 LOAD_INTERVAL = "2 minutes"
 
 
@@ -54,7 +55,10 @@ class AppendingJob(StreamJob):
 
 
 class IncrementalJob(StreamJob):
-    """A job that updates its tables from each micro-batch, called an *increment*."""
+    """A job that updates its tables from each micro-batch, called an *increment*.
+
+    The increment's rows are cached while it is processed, unless the job `reads_rows_once`.
+    """
 
     output_mode = "append"
     reads_rows_once = False
@@ -77,8 +81,10 @@ class IncrementalJob(StreamJob):
 
 def drain(stream: DataFrame, *jobs: StreamJob) -> None:
     """Run `jobs` side by side until each has consumed what the stream holds now."""
-    queries = [job.start(stream, interval=None) for job in jobs]
+    queries = []
     try:
+        for job in jobs:
+            queries.append(job.start(stream, interval=None))
         for query in queries:
             query.awaitTermination()
     finally:

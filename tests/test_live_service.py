@@ -9,6 +9,7 @@ from urllib.response import addinfourl
 
 import pytest
 
+from faunaflow.cli import main
 from faunaflow.operators.lanes import Throttle
 from faunaflow.plans.extract import live_crawl
 from faunaflow.plans.extract.catalogs import catalog_reconciliation, daily_catalog_count
@@ -81,6 +82,15 @@ def test_the_daily_check_reads_first_pages_only(spark, folder, catalogs, transpo
     assert sorted(log.read_text().split()) == ["first", "gone"]
 
 
+def test_the_command_line_survives_a_catalog_that_gives_no_answer(spark, tmp_path, capsys):
+    # This is no HTTP address, so no request is sent.
+    where = ["--work", str(tmp_path), "--catalog", "move", "nowhere"]
+    main(["check-catalogs", *where])
+    assert "declared_count" in capsys.readouterr().out
+    main(["crawl", "--run-id", "1", "--landing", str(tmp_path / "landing"), *where])
+    assert not list(tmp_path.glob("landing/*"))
+
+
 def test_http_failures_become_answers(monkeypatch):
     def open_url(request, timeout):
         if request.host == "down.example":

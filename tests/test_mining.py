@@ -250,6 +250,8 @@ def test_a_move_that_only_occurs_hidden_is_never_suggested(spark, tables):
         (2, 1, 1),
         (2, 2, 2),
     ]
+    unhidden = move_models.recommend_moves(spark, data, count=1, hold_out_every=0)
+    assert (1, 99) in rows_of(unhidden, "creature_id", "move_id")
 
 
 def test_items_outside_the_model_fill_short_lists(spark):

@@ -125,7 +125,7 @@ def test_a_fact_waits_for_both_dimensions_and_meets_later_namesakes(folder, deli
         assert rows_of(load.writer.table.read_increments([increment])) == appended
 
 
-def test_a_new_name_does_not_reread_resolved_facts(folder, deliver):
+def test_facts_resolved_before_a_name_was_known_are_not_reread(folder, deliver):
     load = BridgeLoad(folder, MOVES)
     knows_both = creature(7, moves=["a", "b"])
     deliver([change(1, "move", {"id": 1, "name": "a"}), change(2, "creature", knows_both)], load)
@@ -134,6 +134,8 @@ def test_a_new_name_does_not_reread_resolved_facts(folder, deliver):
     resolved.write_text("not parquet")
     deliver([change(3, "move", {"id": 2, "name": "b"})], load)
     assert rows_of(load.writer.table.read()) == [(7, 1), (7, 2)]
+    deliver([change(4, "move", {"id": 3, "name": "b"})], load)
+    assert rows_of(load.writer.table.read()) == [(7, 1), (7, 2), (7, 3)]
 
 
 def test_a_strict_bridge_refuses_a_null_value(folder, deliver):
@@ -153,6 +155,19 @@ def test_an_idle_run_writes_nothing_and_deletes_remove_nothing(folder, deliver):
     assert rows_of(load.quarantine.read(), "change_id") == [(2,)]
 
 
+def test_a_started_job_keeps_running_after_its_first_increment(spark, tmp_path, folder):
+    write_rows(tmp_path / "changes.parquet", "staged_changes", [change(1, "move", {"id": 1})])
+    feed = spark.readStream.schema(SCHEMAS["staged_changes"]).parquet(f"{tmp_path}/*.parquet")
+    load = DimensionLoad(folder / "load", DIMENSION_KINDS)
+    query = load.start(feed)
+    try:
+        while query.lastProgress is None:
+            assert not query.awaitTermination(1)
+        assert query.isActive and load.tables["lookups"].read().count() == 1
+    finally:
+        query.stop()
+
+
 def test_a_replay_takes_up_the_rows_that_a_table_gained(spark, tables, folder):
     changes = [change(id, "creature", creature(id), seconds=-id) for id in (1, 2, 3)]
     stream_load_creatures(spark, tables(staged_changes=changes[:2]), folder.path)
