@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     if not contractions:
         return labels
     for parents in reversed(contractions):
-        inherited = look_up(parents, labels.toDF("parent", "component"), ["parent"], "left")
+        inherited = look_up(parents, labels.toDF("parent", "component"), ["parent"])
         labels = materialize(
             inherited.select("node", F.coalesce("component", "parent").alias("component"))
         )
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def with_component(frame: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the component of each row's `node` as `name`; a node without links is its own."""
     components = connected_components(edges).toDF(node, name)
-    return look_up(frame, components, [node], "left").withColumn(name, F.coalesce(name, node))
+    return look_up(frame, components, [node]).withColumn(name, F.coalesce(name, node))
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

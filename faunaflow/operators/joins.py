@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup`. A null key matches a null key.
 
     Spark broadcasts the lookup if its size allows that. If not, adaptive execution splits hot

@@ -100,7 +100,7 @@ def _candidates(
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The (set_id, sketch) whose sketch other sets have too, with their `count`."""
     shared = sketches.groupBy("sketch").count().where("count > 1")
-    return materialize(look_up(sketches, shared, ["sketch"]))
+    return materialize(look_up(sketches, shared, ["sketch"], "inner"))
 
 
 def _split_by_rare_items(buckets: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:

@@ -39,7 +39,7 @@ def predict_type_from_moves(
     most_common = labels.orderBy(F.desc("count"), "type_id").select("type_id").limit(1).scalar()
     evidence = asked.select("creature_id", "is_held_out", F.explode("move_ids").alias("move_id"))
     return (
-        look_up(evidence, _move_votes(training), ["move_id"], "left")
+        look_up(evidence, _move_votes(training), ["move_id"])
         .groupBy("creature_id", "is_held_out", "type_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("creature_id", "is_held_out")

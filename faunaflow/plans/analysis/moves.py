@@ -102,7 +102,7 @@ def approx_creatures_per_move(
     """
     warehouse = Warehouse(spark, data_dir)
     return (
-        look_up(warehouse.table("creature_moves"), warehouse.debuts(), ["creature_id"], "left")
+        look_up(warehouse.table("creature_moves"), warehouse.debuts(), ["creature_id"])
         .groupBy("move_id", "debut")
         .agg(F.theta_sketch_agg("creature_id", sketch_bits).alias("sketch"))
         .withColumn("debut_generation", F.expr("explode(array_distinct(array(debut, null)))"))
@@ -126,7 +126,7 @@ def moveset_families(spark: SparkSession, data_dir: str, min_moves: int = MIN_MO
     distinct = distinct_sets(sets.where(F.size("items") >= min_moves))
     placed = with_component(distinct, "set_id", one_item_apart(distinct), "family_id")
     sizes = placed.groupBy("family_id").agg(F.sum("copies").alias("family_size"))
-    return look_up(sets, look_up(placed, sizes, ["family_id"]), ["items"], "left").selectExpr(
+    return look_up(sets, look_up(placed, sizes, ["family_id"]), ["items"]).selectExpr(
         "id as creature_id",
         "size(items) as move_count",
         "coalesce(family_id, id) as family_id",

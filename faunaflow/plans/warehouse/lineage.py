@@ -50,7 +50,7 @@ def creature_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     namings = read_table(spark, data_dir, "creatures").select("creature_id", "name").distinct()
     named = namings.where("name is not null")
     owners = named.groupBy("name").agg(F.min("creature_id").alias("owner_id"))
-    links = materialize(look_up(namings, owners, ["name"], "left").drop("name"))
+    links = materialize(look_up(namings, owners, ["name"]).drop("name"))
     # Every name has one owner, so a group's distinct names are those that its members own.
     creatures = links.groupBy("creature_id").agg(
         F.count_if(F.col("owner_id") == F.col("creature_id")).alias("owned_names")

@@ -4,6 +4,7 @@ The tables are only appended to and their keys are not enforced, so a creature m
 loaded twice. The derived tables here settle such repeats, each in one agreed way.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +68,13 @@ class Warehouse:
             rows = rows.where(is_kind(kind)).withColumnRenamed("lookup_id", id_column(kind))
         return rows.select(id_column(kind), F.col("name").alias(name_column(kind)))
 
+    def members(self, kinds: Sequence[Kind]) -> DataFrame:
+        """(kind, id, name) for every stored row of several dimensions."""
+        return stack(
+            self.dimension(kind).select(F.lit(kind.name), "*").toDF("kind", "id", "name")
+            for kind in kinds
+        )
+
     @cached_property
     def calendar(self) -> Calendar:
         """The generations, which are the periods of history."""

@@ -6,6 +6,7 @@ or none. Like a streaming checkpoint, this needs atomic renames and one writer a
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path, which need not exist yet. `folder / "name"` is a subfolder."""
@@ -71,6 +74,7 @@ class Folder:
     def publish_as(self, target: Folder) -> None:
         """Rename this draft to `target`, unless an earlier attempt has already published it."""
         if target.exists():
+            logger.warning("%s is already published and stays as it is", target.path)
             return
         Folder(self.spark, target.path.rpartition("/")[0]).create()
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.functions.statuses import is_success
 from faunaflow.functions.times import MICROS_PER_SECOND, epoch_micros, slot_number
+from faunaflow.operators.fan_out import cached
 from faunaflow.operators.joins import look_up
 from faunaflow.operators.ordering import with_previous
 from faunaflow.plans.warehouse.records import DELETE, is_insert
@@ -94,16 +95,22 @@ class FetchOutages(IncrementalJob):
             F.count("*").alias("failure_count"),
             F.lit(None).cast("bigint").alias("url_count"),
         )
-        outages = self._merge(self.outages.read(before=increment).unionByName(slots.drop("slot")))
-        covered = F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at")))
-        recounted = (
-            outages.where("url_count is null")
-            .withColumn("slot", covered)
-            .join(self._urls.read(), ["kind", "slot"])
+        stretches = self.outages.read(before=increment).unionByName(slots.drop("slot"))
+        with cached(self._merge(stretches)) as outages:
+            recounted = self._count_urls(outages.where("url_count is null"))
+            unchanged = outages.where("url_count is not null")
+            self.outages.write(unchanged.unionByName(recounted), increment)
+
+    def _count_urls(self, outages: DataFrame) -> DataFrame:
+        first_slot, last_slot = self._slot("started_at"), self._slot("ended_at")
+        # Parquet's statistics let the scan skip the files from before the changed outages.
+        [earliest] = outages.agg(F.min(first_slot)).first()
+        return (
+            outages.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+            .join(self._urls.read().where(F.col("slot") >= F.lit(earliest)), ["kind", "slot"])
             .groupBy("kind", "started_at", "ended_at", "failure_count")
             .agg(F.count_distinct("url").alias("url_count"))
         )
-        self.outages.write(outages.where("url_count is not null").unionByName(recounted), increment)
 
     def _merge(self, stretches: DataFrame) -> DataFrame:
         """Join stretches that are at most the gap apart. `url_count` is null if it is outdated."""
