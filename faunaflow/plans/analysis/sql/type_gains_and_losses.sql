@@ -1,5 +1,7 @@
 with steps as ({{generation_steps}}),
-held as (select creature_id, type_id, step from ({{distinct_holdings}}) join steps using (generation_id)),
+held as (
+    select creature_id, type_id, step from ({{distinct_holdings}}) join steps using (generation_id)
+),
 first_steps as (
     select creature_id, min(step) as first_step
     from ({{earliest_debuts}}) join steps on generation_id >= debut group by all

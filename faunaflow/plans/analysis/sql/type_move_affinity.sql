@@ -4,5 +4,7 @@ of_move as (select move_id, count(distinct creature_id) as move_count from links
 counts as (select type_id, move_id, count(*) as creature_count from links group by all)
 select type_id, move_id, creature_count, creature_count / type_count as share_of_type,
        share_of_type / (move_count / (select count(distinct creature_id) from links)) as lift,
-       row_number() over (partition by type_id order by creature_count desc, move_id)::int as position
+       row_number() over (
+           partition by type_id order by creature_count desc, move_id
+       )::int as position
 from counts join of_type using (type_id) join of_move using (move_id)

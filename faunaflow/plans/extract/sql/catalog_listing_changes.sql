@@ -4,7 +4,8 @@ with crawls as (
     from catalog_pages where run_id is not null group by all
 ),
 successions as (
-    select *, lag(run_id) over crawl_order as previous_run_id, lag(urls) over crawl_order as old_urls
+    select *, lag(run_id) over crawl_order as previous_run_id,
+           lag(urls) over crawl_order as old_urls
     from crawls window crawl_order as (partition by catalog_url order by started_at, run_id)
 )
 select catalog_url, run_id, document_url,

@@ -13,7 +13,8 @@ sets as (
     where kind = 'creature' and id is not null
 ),
 successions as (
-    select *, lag(response_id) over fetches as previous_response_id, lag(members) over fetches as former
+    select *, lag(response_id) over fetches as previous_response_id,
+           lag(members) over fetches as former
     from sets window fetches as (partition by id, field_name order by fetched_at, response_id)
 )
 select response_id, field_name, id as creature_id, previous_response_id,

@@ -1,12 +1,16 @@
--- Two files hold the same JSON value if they have the same scalars and containers at the same paths.
+-- Two files hold the same JSON value if they have the same scalars and containers at the same
+-- paths.
 with contents as (
     select file_path, max(position)::int as record_count,
-           list_sort(list([position::varchar, node.fullkey, node.type, node.atom::varchar])) as nodes
+           list_sort(list([position::varchar, node.fullkey, node.type, node.atom::varchar]))
+               as nodes
     from ({{landed_records}}), json_tree(record) node
     group by all
 )
 select file_path, kind,
-       first(file_path) over (partition by kind, nodes order by arrived_at, file_path) as first_path,
+       first(file_path) over (
+           partition by kind, nodes order by arrived_at, file_path
+       ) as first_path,
        record_count
 from contents join landing_files using (file_path)
 qualify file_path != first_path

@@ -16,6 +16,7 @@ places as (
 select text_id, path as key_path, if(value is null, 'absent', 'null') as problem
 from places p
 where value is null
-   or json_type(value) = 'NULL' and exists (from shape s where s.kind = p.kind and s.parent = p.path)
+   or json_type(value) = 'NULL'
+       and exists (from shape s where s.kind = p.kind and s.parent = p.path)
 union all
 select text_id, '$', 'unreadable' from texts where json_type(doc) is distinct from 'OBJECT'

@@ -6,7 +6,8 @@ with members as (
 links as (
     select 'creature_types' as table_name, * from creature_types
     union all by name select 'creature_moves' as table_name, * from creature_moves
-    union all by name select 'creature_stats' as table_name, creature_id, stat_id from creature_stats
+    union all by name select 'creature_stats' as table_name, creature_id, stat_id
+    from creature_stats
     union all by name select 'creature_past_types' as table_name, * from creature_past_types
 )
 select table_name, column_name, id as missing_id, count(*) as row_count

@@ -7,10 +7,14 @@ with members as (
 keys as (
     select table_name, 'id' as key_name, id::varchar as key_value from members
     union all select table_name, 'name', name from members where name is not null
-    union all select 'creature_types', 'link', concat_ws(',', creature_id, type_id) from creature_types
-    union all select 'creature_moves', 'link', concat_ws(',', creature_id, move_id) from creature_moves
-    union all select 'creature_stats', 'link', concat_ws(',', creature_id, stat_id) from creature_stats
-    union all select 'creature_past_types', 'link', concat_ws(',', creature_id, generation_id, type_id)
+    union all select 'creature_types', 'link', concat_ws(',', creature_id, type_id)
+    from creature_types
+    union all select 'creature_moves', 'link', concat_ws(',', creature_id, move_id)
+    from creature_moves
+    union all select 'creature_stats', 'link', concat_ws(',', creature_id, stat_id)
+    from creature_stats
+    union all select 'creature_past_types', 'link',
+        concat_ws(',', creature_id, generation_id, type_id)
     from creature_past_types
 )
 select *, count(*) as row_count from keys group by all having count(*) > 1

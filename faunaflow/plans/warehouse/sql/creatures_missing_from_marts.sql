@@ -1,5 +1,6 @@
 select creature_id,
-       unnest(['type_popularity', 'move_popularity', 'creature_rating', 'type_generation_matrix']) as mart
+       unnest(['type_popularity', 'move_popularity', 'creature_rating', 'type_generation_matrix'])
+           as mart
 from creatures
 except
 select creature_id, 'type_popularity'

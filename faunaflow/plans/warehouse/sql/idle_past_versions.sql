@@ -3,7 +3,8 @@ with past as (
     from creature_past_types group by all
 )
 select creature_id, generation_id,
-       case when generation_id not in (select generation_id from generations) then 'unknown_generation'
+       case when generation_id not in (select generation_id from generations)
+                then 'unknown_generation'
             when debut is null then 'no_debut'
             when generation_id < debut then 'before_debut'
             when held = coalesce(

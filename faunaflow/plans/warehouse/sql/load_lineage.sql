@@ -1,5 +1,7 @@
 with loads as (
-    select *, first(filename) over (partition by creature_id order by amnd_date, filename) as first_file
+    select *, first(filename) over (
+        partition by creature_id order by amnd_date, filename
+    ) as first_file
     from creatures
 )
 select filename, count(*) as row_count, count(distinct creature_id) as creature_count,

@@ -1 +1,2 @@
-select id as creature_id, lookup_id as type_id from ({{staged_links}}) where target = 'creature_types'
+select id as creature_id, lookup_id as type_id
+from ({{staged_links}}) where target = 'creature_types'

@@ -111,6 +111,19 @@ def test_the_warehouse_load_stamps_quarantines_and_reports(spark, tables, folder
     ]
 
 
+@pytest.mark.parametrize("name", ["stream_ingest_landing", "warehouse_load"])
+def test_staging_keeps_keys_that_no_table_could_have_as_columns(spark, tables, name):
+    extras = {"ID": 9, "Name": "other", "MOVES": ["b"], "": 1, "a.b c": {"x": 1, "X": [0.5]}}
+    data = tables(
+        landing_files=[
+            landing_file(1, "creature", [creature(id, moves=["a"]) | extras for id in range(9)]),
+            landing_file(2, "move", [{"id": 1, "name": "a"}, {"id": 2, "name": "b", "n": 1.5e300}]),
+            landing_file(3, "stat", [{"ID": 3, "NAME": "loud"}] * 9),
+        ]
+    )
+    assert_matches_twin(name, all_jobs()[name](spark, data), data)
+
+
 def test_a_fact_waits_for_both_dimensions_and_meets_later_namesakes(folder, deliver):
     load = BridgeLoad(folder, PAST_TYPES)
     arrivals = [
