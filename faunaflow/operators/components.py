@@ -49,6 +49,17 @@ def with_component(frame: DataFrame, node: str, edges: DataFrame, name: str) ->
     return look_up(frame, components, [node]).withColumn(name, F.coalesce(name, node))
 
 
+def smallest_linked(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """Within a task: for each node from 0 up, the smallest that the links left-right reach."""
+    root = np.arange(node_count)
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = edges.select(
         F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high")
@@ -72,11 +83,5 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 def _label(edges: pa.Table) -> pa.Table:
     ends = np.concatenate([edges["low"].to_numpy(), edges["high"].to_numpy()])
     nodes, indexes = np.unique(ends, return_inverse=True)
-    left, right = np.split(indexes, 2)
-    root = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        left, right = root[left], root[right]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    roots = smallest_linked(*np.split(indexes, 2), len(nodes))
+    return pa.table({"node": nodes, "component": nodes[roots]})
