@@ -15,16 +15,17 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> Folder:
     return _application_folder(spark) / f"work-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute `frame` now, into a table in the shared folder, and read that table.
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the
     columns they need, and Spark chooses between broadcast and shuffle by the table's real size.
-    The table lasts as long as the application.
+    The table lasts as long as the application. Very large rows need a limit of `rows_per_file`,
+    as a file is read thousands of rows at a time.
     """
     spark = frame.sparkSession
     path = (_application_folder(spark).temporary() / "rows").path
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
