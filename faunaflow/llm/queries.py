@@ -5,11 +5,24 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunaflow.llm import credentials, mixing, simhash
-from faunaflow.llm.corpus import read_corpus_table, source_totals
+from faunaflow.llm import (
+    credentials,
+    mixing,
+    packing,
+    personal_data,
+    quality,
+    search,
+    simhash,
+    toxicity,
+    wrappers,
+)
+from faunaflow.llm.corpus import is_held_out, read_corpus_table, source_totals
+from faunaflow.llm.labelers import CERTAIN_KINDS
 from faunaflow.llm.spans import span_report
 
 SOURCE_WEIGHTS = (3, 1, 2)
+# The documents whose id is divisible by this are the queries of the search.
+QUERY_EVERY = 20
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +43,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit_toxicity_model(docs, _training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among its direct and indirect near copies."""
     return simhash.near_duplicate_groups(_documents(spark, data_dir)).select(
@@ -37,6 +63,57 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the whole text of every twentieth id, the ten best matches, itself among them."""
+    docs = _documents(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).withColumnRenamed("doc_id", "query_id")
+    return search.search(search.build_index(docs), queries)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document lies in the packed sequences, with checksums."""
+    return packing.pack_documents(_documents(spark, data_dir)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    texts = wrappers.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by a classifier trained on the corpus itself."""
+    docs = _documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.fit_span_classifier(docs))
+    return found.select("doc_id", *span_report("personal_data", CERTAIN_KINDS))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from 0 to 2, and whether it is likely better than junk."""
+    model = production_quality_model(spark, data_dir)
+    return quality.grade_documents(_documents(spark, data_dir), model).select(
+        "doc_id", is_held_out().alias("held_out"), "expected_grade", "tail_probability", "selected"
+    )
+
+
+def production_quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
+    """A model of three grades from the two labels: junk, sound but toxic, and sound and civil."""
+    grade = F.when(F.col("quality") == 0, 0).when(
+        F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2)
+    )
+    ratings = _training_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
+    return quality.fit_ordinal_model(_documents(spark, data_dir), ratings, top_grade=2)
+
+
 def production_recipe(docs: DataFrame) -> mixing.Recipe:
     """One and a half times the corpus, its sources weighing `SOURCE_WEIGHTS` in turn by name."""
     weights = dict(zip(source_totals(docs, F.lit(1)), cycle(SOURCE_WEIGHTS)))
@@ -45,3 +122,7 @@ def production_recipe(docs: DataFrame) -> mixing.Recipe:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
