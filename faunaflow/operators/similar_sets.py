@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import look_up
 from faunaflow.operators.ordering import chunk_number
-from faunaflow.operators.spreading import spread_small
 from faunaflow.sources.scratch import materialize
 
 SKETCH_SIZE = 6
@@ -84,8 +83,7 @@ def _candidates(
     sketch_size, orders = _sketch_plan(threshold, min_size, recall)
     shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(item, "seed")))
     sketches = materialize(
-        spread_small(distinct, "set_id")
-        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        distinct.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders))))
         .select("set_id", F.xxhash64(F.slice(shuffled, 1, sketch_size)).alias("sketch"))
     )
     buckets = _shared_buckets(sketches)

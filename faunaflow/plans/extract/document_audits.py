@@ -20,7 +20,7 @@ from faunaflow.plans.extract.documents import (
 )
 from faunaflow.registry import job
 from faunaflow.sources.scratch import materialize
-from faunaflow.sources.tables import read_for_parsing, read_table
+from faunaflow.sources.tables import read_table
 
 
 @job
@@ -30,7 +30,7 @@ def check_required_keys(spark: SparkSession, data_dir: str, strict: bool = False
     A body that is no JSON object is reported once, at the path `$`. In strict mode any finding
     raises.
     """
-    responses = read_for_parsing(spark, data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses")
     complete = by_kind(LOADED_KINDS, lambda kind: is_complete("document", kind.document))
     missing = by_kind(LOADED_KINDS, lambda kind: key_problems("document", kind.document))
     problems = F.when(is_object("document"), missing).otherwise(problem_at("$", UNREADABLE))
@@ -54,7 +54,7 @@ def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "catalog_pages").where(is_kind(*LOADED_KINDS))
     listed = listed_requests(pages).groupBy("kind", "url").agg(F.count("*").alias("listing_runs"))
     attempts = (
-        trim_documents(read_for_parsing(spark, data_dir, "api_responses"), LOADED_KINDS)
+        trim_documents(read_table(spark, data_dir, "api_responses"), LOADED_KINDS)
         .groupBy("kind", "url")
         .agg(
             F.count("*").alias("attempt_count"),
@@ -73,7 +73,7 @@ def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def document_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys of each kind of document, to notice new, vanished or rare fields."""
-    responses = read_for_parsing(spark, data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses")
     entries = F.map_entries(F.col("document").try_cast("map<string, variant>"))
     # An extra null entry in every object counts the documents in the same pass as their keys.
     profile = materialize(
@@ -105,7 +105,7 @@ def creature_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every field is compared as a set, so list order, repeats and JSON spelling do not count.
     """
-    records = typed_records(read_for_parsing(spark, data_dir, "api_responses"), CREATURE)
+    records = typed_records(read_table(spark, data_dir, "api_responses"), CREATURE)
     members = {
         "name": F.array("name"),
         "species": F.array("species"),

@@ -13,7 +13,7 @@ from faunaflow.kinds import CREATURE, Kind, by_kind, is_kind
 from faunaflow.registry import job
 from faunaflow.sources.scratch import work_folder
 from faunaflow.sources.stored import VersionedTable
-from faunaflow.sources.tables import read_for_parsing
+from faunaflow.sources.tables import read_table
 
 FETCH_ORDER = ["fetched_at", "response_id"]
 UNREADABLE = "unreadable"
@@ -79,7 +79,7 @@ def project_creature_documents(
     The records are stored with nested lists as the next version of `<work_dir>/creature_records`.
     The result shows those lists as text.
     """
-    records = typed_records(read_for_parsing(spark, data_dir, "api_responses"), CREATURE)
+    records = typed_records(read_table(spark, data_dir, "api_responses"), CREATURE)
     table = VersionedTable(
         work_folder(spark, work_dir) / "creature_records", records.schema.toNullable().toDDL()
     )

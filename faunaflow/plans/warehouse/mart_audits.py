@@ -19,12 +19,12 @@ def creatures_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFram
         return rows.join(warehouse.dimension(kind), id_column(kind), "left_semi")
 
     counted = {
-        "type_popularity": known(warehouse.per_creature("creature_types"), TYPE),
-        "move_popularity": known(warehouse.per_creature("creature_moves"), MOVE),
-        "creature_rating": warehouse.per_creature("creature_stats"),
+        "type_popularity": known(warehouse.table("creature_types"), TYPE),
+        "move_popularity": known(warehouse.table("creature_moves"), MOVE),
+        "creature_rating": warehouse.table("creature_stats"),
         "type_generation_matrix": known(type_spans(warehouse, loaded_debuts(warehouse)), TYPE),
     }
-    creatures = warehouse.per_creature("creatures").select("creature_id").distinct()
+    creatures = warehouse.table("creatures").select("creature_id").distinct()
     return stack(
         creatures.join(rows.select("creature_id").distinct(), "creature_id", "left_anti").select(
             "creature_id", F.lit(mart).alias("mart")
@@ -39,7 +39,7 @@ def popularity_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
 
     def counts(bridge: str, kind: Kind) -> DataFrame:
-        links = warehouse.per_creature(bridge).join(warehouse.dimension(kind), id_column(kind))
+        links = warehouse.table(bridge).join(warehouse.dimension(kind), id_column(kind))
         return links.groupBy(
             F.lit(kind.name).alias("kind"), F.col(name_column(kind)).alias("name")
         ).agg(
@@ -72,7 +72,7 @@ def idle_past_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("past_ids") == following, "no_change")
     )
     return (
-        warehouse.per_creature("creature_past_types")
+        warehouse.table("creature_past_types")
         .groupBy("creature_id", "generation_id")
         .agg(F.sort_array(F.collect_set("type_id")).alias("past_ids"))
         .join(warehouse.debuts(), "creature_id", "left")

@@ -23,7 +23,7 @@ from faunaflow.registry import job
 from faunaflow.sources.folders import Folder
 from faunaflow.sources.scratch import materialize, work_folder
 from faunaflow.sources.stored import VersionedTable
-from faunaflow.sources.tables import AUDIT_COLUMNS, SCHEMAS, read_for_parsing, read_table
+from faunaflow.sources.tables import AUDIT_COLUMNS, SCHEMAS, read_table
 
 _CREATURE_VALUES = ("name", "generation_id", *AUDIT_COLUMNS)
 _MOVE_LINK = ["creature_id", "move_id"]
@@ -101,7 +101,7 @@ def merge_creature_changes(
     The result is stored as the next version of `<work_dir>/creatures`.
     """
     creatures = Warehouse(spark, data_dir).latest_creatures()
-    changes = read_for_parsing(spark, data_dir, "staged_changes")
+    changes = read_table(spark, data_dir, "staged_changes")
     merged = VersionedTable(
         work_folder(spark, work_dir) / "creatures", f"{SCHEMAS['creatures']}, origin string"
     )
@@ -119,7 +119,7 @@ def replace_changed_moves(
     """
     warehouse = Warehouse(spark, data_dir)
     bridge = warehouse.table("creature_moves")
-    changes = read_for_parsing(spark, data_dir, "staged_changes")
+    changes = read_table(spark, data_dir, "staged_changes")
     link_changes = materialize(move_link_changes(bridge, warehouse.dimension(MOVE), changes))
     updated = VersionedTable(
         work_folder(spark, work_dir) / "creature_moves", SCHEMAS["creature_moves"]
@@ -167,7 +167,7 @@ def _one_row_per_key(warehouse: Warehouse, table: str) -> DataFrame:
         return warehouse.latest_creatures(
             copies=F.count("*"), conflicting=F.min(content) != F.max(content)
         )
-    keys = warehouse.per_creature(table).groupBy(*bridge_key(table))
+    keys = warehouse.table(table).groupBy(*bridge_key(table))
     if table == "creature_stats":
         return keys.agg(
             F.max("stat_value").alias("stat_value"),

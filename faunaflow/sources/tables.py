@@ -6,8 +6,6 @@ A data folder holds one `<table>.parquet` per table, either a file or a folder o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from faunaflow.operators.spreading import spread_small
-
 AUDIT_COLUMNS = ("filename", "amnd_user", "amnd_date")
 AUDIT_SCHEMA = "filename string, amnd_user string, amnd_date timestamp_ntz"
 
@@ -43,9 +41,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     table = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
     return table if table.columns == schema.names else table.select(*schema.names)
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON text, which compresses so well that even a small file is a lot of work."""
-    table = read_table(spark, data_dir, name)
-    return spread_small(table, key=table.columns[0])

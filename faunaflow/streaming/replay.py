@@ -11,7 +11,7 @@ from faunaflow.functions.file_names import base_name
 from faunaflow.operators.ordering import split_by_time
 from faunaflow.sources.folders import Folder
 from faunaflow.sources.stored import NOTHING_STORED, AppendTable
-from faunaflow.sources.tables import SCHEMAS, read_for_parsing
+from faunaflow.sources.tables import SCHEMAS, read_table
 from faunaflow.sources.text_files import watch_text_files, write_text_files
 from faunaflow.streaming.jobs import StreamJob, drain
 
@@ -31,7 +31,7 @@ def replay_table(
 
     Rows that the feed already has are not delivered again, so a table may grow between calls.
     """
-    rows = read_for_parsing(work.spark, data_dir, table)
+    rows = read_table(work.spark, data_dir, table)
     unique_key, arrival_time = _KEY_AND_TIME[table]
     feed = AppendTable(work / "feed", SCHEMAS[table])
     delivered = feed.last_increment()
