@@ -30,6 +30,8 @@ _ENDS = {
 }
 # Browsers limit nesting too. Text below this depth joins the deepest element.
 _MAX_DEPTH = 120
+# A character reference with more digits than Python converts to a number.
+_HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 
 @dataclass(eq=False)
@@ -60,7 +62,7 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of any text, however broken its markup is."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     builder.close()
     return builder.finish()
 
@@ -117,6 +119,10 @@ class _TreeBuilder(HTMLParser):
             self._run.append(data)
             self._linked += len(data.strip()) if self._open[-1].link else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read `<![...>` as a comment, where the base class may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def _is_inside_silent_inline(self) -> bool:
         outermost = next((element for element in self._open if element.silent), None)
         return outermost is not None and outermost.tag not in _BLOCKS
