@@ -163,6 +163,9 @@ class ShardSearch:
             at = ranges(self._short_starts[terms], self._short_counts[terms])
             scores[row] = np.bincount(self._short_docs[at], self._short_scores[at], self._size)
         bounds = np.maximum.reduceat(scores, np.arange(0, self._size, _BLOCK), axis=1)
+        if k <= bounds.shape[1]:
+            # So many documents reach this score by their short lists alone.
+            floors = np.maximum(floors, np.partition(bounds, -k, axis=1)[:, -k])
         bounds += asks @ self._block_maxima.T
         bounds = bounds.reshape(len(group), -1, _STRIDE // _BLOCK).max(axis=2)
 
