@@ -27,7 +27,7 @@ from faunaflow.operators.joins import look_up
 from faunaflow.sources.scratch import materialize
 
 WINDOW = 1024
-PACKET = 16
+PACKET = 4
 
 # Credit is counted in these fractions of a packet, so that the schedule is exact.
 _CREDITS = 1 << 16
