@@ -37,6 +37,11 @@ class PartPattern(Pattern):
     role: str
     needs: tuple[str, ...] = ()
 
+    @property
+    def complements(self) -> tuple[str, ...]:
+        """The roles that it links to, provided that they link to its own."""
+        return self.needs or ((IDENTIFIER, ENDPOINT) if self.role == SECRET else (SECRET,))
+
 
 class _Part(NamedTuple):
     start: int
@@ -119,23 +124,19 @@ def _parts(matches: list[tuple[PartPattern, re.Match]]) -> list[_Part]:
 def _link(parts: list[_Part], reach: int) -> list[tuple]:
     """A sort-based interval semi-join of the parts with themselves, on scope and role."""
     edges = defaultdict(list)
-    for part in parts:
-        edges[part.scope, part.pattern.role] += [part.start, part.end]
+    for start, end, scope, pattern in parts:
+        for complement in pattern.complements:
+            edges[scope, pattern.role, complement] += [start, end]
     for positions in edges.values():
         positions.sort()
 
-    def is_near(part: _Part, role: str) -> bool:
-        others = edges[part.scope, role]
-        return bisect_left(others, part.start - reach) < bisect_right(others, part.end + reach)
-
     spans, credential, open_until = [], 0, (-1, 0)
-    for part in parts:
-        kind, role, needs = part.pattern.kind, part.pattern.role, part.pattern.needs
-        complements = needs or ((IDENTIFIER, ENDPOINT) if role == SECRET else (SECRET,))
-        if any(is_near(part, other) for other in complements):
-            credential += (part.scope, part.start) > open_until
-            open_until = max(open_until, (part.scope, part.end + reach))
-            spans.append((kind, part.start, part.end, role, credential))
-        elif not needs:
-            spans.append((kind, part.start, part.end, role, None))
+    for start, end, scope, pattern in parts:
+        partners = (edges[scope, role, pattern.role] for role in pattern.complements)
+        if any(bisect_left(at, start - reach) < bisect_right(at, end + reach) for at in partners):
+            credential += (scope, start) > open_until
+            open_until = max(open_until, (scope, end + reach))
+            spans.append((pattern.kind, start, end, pattern.role, credential))
+        elif not pattern.needs:
+            spans.append((pattern.kind, start, end, pattern.role, None))
     return spans
