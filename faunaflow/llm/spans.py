@@ -31,14 +31,12 @@ def find_matches(
     texts: pa.Array, patterns: Sequence[Pattern]
 ) -> dict[int, list[tuple[Pattern, re.Match]]]:
     """The accepted matches of all patterns, for each row that has any."""
-    screens = [pattern.screen or pattern.regex for pattern in patterns]
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(screens)))
-    suspects = texts.take(rows)
     found = defaultdict(list)
-    for pattern, screen in zip(patterns, screens):
+    for pattern in patterns:
         matches_in = re.compile(pattern.regex, re.ASCII).finditer
-        passed = pc.match_substring_regex(suspects, screen)
-        for row, text in zip(rows.filter(passed).to_pylist(), suspects.filter(passed).to_pylist()):
+        # One screen for all patterns would have too many states for RE2's fast automaton.
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern.screen or pattern.regex))
+        for row, text in zip(rows.to_pylist(), texts.take(rows).to_pylist()):
             for match in filter(pattern.accept, matches_in(text)):
                 found[row].append((pattern, match))
     return found
