@@ -75,7 +75,8 @@ def fit_toxicity_model(
     if len(sizes) < 2:
         return ToxicityModel(dict.fromkeys(SEED_INSULTS, 1.0))
 
-    lexicon = _choose_entries(_rude_candidates(sample), clean_cost=max(1, 2 * sizes[1] / sizes[0]))
+    clean_cost = max(1.0, 2 * sizes[1] / sizes[0])
+    lexicon = _choose_entries(_rude_candidates(sample), clean_cost)
     scored = sample.withColumn("clauses", _clauses(lexicon)).select("label", *_evidence())
     table = np.array(sorted(scored.collect()))
     rows, columns = np.indices(table[:, 1:].shape).reshape(2, -1)
