@@ -7,6 +7,7 @@ stems are rude, in whatever language, and how much evidence makes a document tox
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import cache, partial
 
 import numpy as np
@@ -146,7 +147,8 @@ def _choose_entries(candidates: pa.Table, clean_cost: float) -> dict[str, float]
     """Greedily take the entry that best explains the toxic examples, for few uses in clean ones.
 
     Each hit lessens what is left to explain of an example. So a harmless word that happens to
-    stand beside rude ones, as in copies of one toxic text, gains little.
+    stand beside rude ones, as in copies of one toxic text, gains little. Neither an entry nor
+    what its stem covers is taken again.
     """
     entries = candidates["entry"].to_pylist()
     toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
@@ -160,7 +162,7 @@ def _choose_entries(candidates: pa.Table, clean_cost: float) -> dict[str, float]
         weight = lexicon[entries[index]] = float((toxic[index] + 1) / (toxic + clean + 1)[index])
         own = explains.rows == index
         unexplained[columns[own]] *= 1 - weight * explains.values[own]
-        costs[index] = np.inf
+        costs[[fnmatchcase(entry, entries[index]) for entry in entries]] = np.inf
 
     for index in np.flatnonzero(np.isin(entries, SEED_INSULTS)):
         take(index)
