@@ -1,12 +1,8 @@
 """Helpers for tasks that work on a list column of Arrow batches with numpy."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-ITEMS_PER_CHUNK = 2_000_000
-
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of all lists end to end, and the size of each list."""
@@ -20,19 +16,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
 
 
-def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """`flat_lists` of the first column, in chunks of bounded size that span several batches."""
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(batch.column(0))
-        size += len(batch.column(0).values)
-        if size >= ITEMS_PER_CHUNK:
-            yield flat_lists(pa.chunked_array(pending))
-            pending, size = [], 0
-    if size:
-        yield flat_lists(pa.chunked_array(pending))
-
-
 def smallest_per_row(costs: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """(row, rank, column, cost) of each row's `count` smallest finite costs. Spoils `costs`.
 

@@ -1,27 +1,15 @@
 """Counting the items that occur together in baskets.
 
-A basket is a row with an ascending list of distinct integer items. Baskets are never expanded
-into their pairs or subsets: each task counts over its own baskets, and Spark adds up the counts.
-So the shuffle grows with the number of distinct results, not with the number of baskets.
+A basket is a row with an ascending list of distinct integer items. Counts are aggregated in each
+task first, so a very common item or set crowds none.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.operators.arrow_lists import flat_lists, list_chunks
-from faunaflow.operators.joins import stack
+from faunaflow.operators.joins import look_up, stack
 from faunaflow.sources.scratch import materialize
 
-CANDIDATES_PER_PASS = 500_000
-_WORDS_PER_STEP = 1_000_000
-
 
 def item_counts(baskets: DataFrame, items: str) -> DataFrame:
     """(item, count): the number of baskets with each item."""
@@ -31,80 +19,54 @@ def item_counts(baskets: DataFrame, items: str) -> DataFrame:
 def pair_counts(baskets: DataFrame, items: str) -> DataFrame:
     """(item_a, item_b, count) for each two items that share a basket, with item_a < item_b."""
     return (
-        baskets.select(items)
-        .mapInArrow(_gram_matrix, "item_a bigint, item_b bigint, count bigint")
+        _each_with_later_items(baskets.select(F.col(items).alias("items")))
+        .selectExpr("item as item_a", "explode(later) as item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("count"))
+        .count()
     )
 
 
-def frequent_itemsets(
-    baskets: DataFrame, items: str, min_count: int, candidates_per_pass: int = CANDIDATES_PER_PASS
-) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, items: str, min_count: int) -> DataFrame:
     """(itemset, count) for every set of items, of any size, in at least `min_count` baskets.
 
-    This is Apriori, with one scan of `baskets` per set size, so pass a stored table. FP-growth
-    would need fewer scans, but it builds one task's tree from all the baskets of a common item.
+    Sets grow by one item a level. A frequent set carries what is left of its baskets: the later
+    items that are frequent with it. Equal remainders merge and empty ones go, so they shrink from
+    level to level. FP-growth does the same, but with all baskets of a common item in one task.
     """
-    frequent = F.col("count") >= min_count
-    singles = item_counts(baskets, items).selectExpr("array(item) as itemset", "count")
-    pairs = pair_counts(baskets, items).selectExpr("array(item_a, item_b) as itemset", "count")
-    levels = [singles.where(frequent), materialize(pairs.where(frequent))]
-    while batches := _candidate_batches(levels[-1], candidates_per_pass):
-        counted = (_count_candidates(baskets, items, batch) for batch in batches)
-        levels.append(stack(materialize(counts.where(frequent)) for counts in counted))
-    return stack(levels)
-
-
-def _candidate_batches(level: DataFrame, batch_size: int) -> list[DataFrame]:
-    """The sets of one more item that stay frequent without their first or their last item."""
-    heads = level.selectExpr("itemset", "slice(itemset, 2, size(itemset)) as overlap")
-    tails = level.selectExpr(
-        "slice(itemset, 1, size(itemset) - 1) as overlap", "element_at(itemset, -1) as item"
+    remainders = baskets.selectExpr(
+        "cast(array() as array<bigint>) as itemset", f"{items} as items", "1L as copies"
+    )
+    levels = []
+    while True:
+        frequent = materialize(
+            remainders.withColumn("item", F.explode("items"))
+            .groupBy("itemset", "item")
+            .agg(F.sum("copies").alias("count"))
+            .where(F.col("count") >= min_count)
+        )
+        levels.append(frequent.selectExpr("array_append(itemset, item) as itemset", "count"))
+        remainders = materialize(_next_remainders(remainders, frequent))
+        if remainders.isEmpty():
+            return stack(levels)
+
+
+def _next_remainders(remainders: DataFrame, frequent: DataFrame) -> DataFrame:
+    extensions = frequent.groupBy("itemset").agg(F.collect_list("item").alias("frequent"))
+    extensions = materialize(extensions.where("size(frequent) > 1"))
+    pruned = look_up(remainders, extensions, ["itemset"], "inner").selectExpr(
+        "itemset", "copies", "sort_array(array_intersect(frequent, items)) as items"
     )
-    candidates = heads.join(tails, "overlap").selectExpr("array_append(itemset, item) as itemset")
-    batches = math.ceil(candidates.count() / batch_size)
-    return [candidates.where(F.pmod(F.hash("itemset"), batches) == i) for i in range(batches)]
-
-
-def _count_candidates(baskets: DataFrame, items: str, candidates: DataFrame) -> DataFrame:
-    shared = baskets.sparkSession.sparkContext.broadcast(candidates.toArrow()["itemset"])
     return (
-        baskets.select(items)
-        .mapInArrow(partial(_count_containing, shared), "itemset array<bigint>, count bigint")
-        .groupBy("itemset")
-        .agg(F.sum("count").alias("count"))
+        _each_with_later_items(pruned)
+        .groupBy(F.expr("array_append(itemset, item) as itemset"), F.col("later").alias("items"))
+        .agg(F.sum("copies").alias("copies"))
     )
 
 
-def _gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero cells above the diagonal of XᵀX, for the task's basket-by-item matrix X."""
-    for items, sizes in list_chunks(batches):
-        later_items = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items)) - 1
-        by_item = np.argsort(items)
-        for places in np.split(by_item, np.flatnonzero(np.diff(items[by_item])) + 1):
-            lengths = later_items[places]
-            shifts = np.repeat(places + 1 - (np.cumsum(lengths) - lengths), lengths)
-            partners, counts = np.unique(items[np.arange(len(shifts)) + shifts], return_counts=True)
-            item = np.full(len(partners), items[places[0]])
-            yield pa.record_batch({"item_a": item, "item_b": partners, "count": counts})
-
-
-def _count_containing(
-    candidates: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Count by intersecting one bitmap of baskets per item."""
-    itemsets = candidates.value.combine_chunks()
-    if not len(itemsets):
-        return
-    wanted, members = np.unique(flat_lists(itemsets)[0], return_inverse=True)
-    members = members.reshape(len(itemsets), -1)
-    for items, sizes in list_chunks(batches):
-        used = np.isin(items, wanted)
-        words, bits = np.divmod(np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)[used], 64)
-        bitmaps = np.zeros((len(wanted), len(sizes) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bitmaps, (np.searchsorted(wanted, items[used]), words), 1 << bits)
-        steps = np.array_split(members, members.size * bitmaps.shape[1] // _WORDS_PER_STEP + 1)
-        shared = (np.bitwise_and.reduce(bitmaps[step], axis=1) for step in steps)
-        counts = np.concatenate([np.bitwise_count(s).sum(axis=1, dtype=np.int64) for s in shared])
-        yield pa.record_batch({"itemset": itemsets, "count": counts}).filter(pa.array(counts > 0))
+def _each_with_later_items(baskets: DataFrame) -> DataFrame:
+    """A row for each `item` of a basket but the last, with the `later` ones."""
+    return (
+        baskets.select("*", F.posexplode_outer("items").alias("place", "item"))
+        .where("place + 1 < size(items)")
+        .withColumn("later", F.expr("slice(items, place + 2, size(items))"))
+    )

@@ -1,92 +1,68 @@
 """Suggesting further items for baskets, from the items that occur together."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faunaflow.operators.arrow_lists import flat_lists, smallest_per_row
 from faunaflow.operators.itemsets import item_counts, pair_counts
-from faunaflow.operators.ordering import number_rows
+from faunaflow.operators.joins import look_up
+from faunaflow.operators.ordering import chunk_number, number_rows
 from faunaflow.operators.ranking import top_per_group
 from faunaflow.sources.scratch import materialize
 
-# The model is a square matrix of 4-byte weights, so this bounds its broadcast to 64 MB.
-MODEL_ITEMS = 4_096
 # Added to each item's count, so that two rare items that met once do not look alike.
 _SHRINKAGE = 5
-_BASKETS_PER_STEP = 256
+# Similarities are whole multiples of one over this, so that their sums are exact.
+_SCALE = 1e9
+_ITEMS_PER_PAGE = 8
 
 
-def recommend(baskets: DataFrame, count: int, model_items: int = MODEL_ITEMS) -> DataFrame:
+def recommend(baskets: DataFrame, count: int) -> DataFrame:
     """(id, position, item, score): for each (id, items), `count` items of other baskets.
 
-    An item's score sums its cosine similarity to the items of the basket; ties go to the smaller
-    item. The model covers the `model_items` most common items. Any others rank after those, by
-    popularity, so a basket gets fewer than `count` only if no item is left.
+    This is item-based top-N recommendation (Deshpande and Karypis, 2004). Every item of a basket
+    nominates its most similar items, as many as it takes to be sure of `count` outside the basket.
+    An item's score sums the cosine similarities of its nominations; ties go to the smaller item.
+    Items without one score 0, so a basket gets fewer than `count` only if no item is left.
     """
     baskets = materialize(baskets)
-    counts = item_counts(baskets, "items")
-    by_popularity = [F.desc("count"), F.col("item")]
-    modelled = materialize(counts.orderBy(*by_popularity).limit(model_items))
-    items, weights = _fit(baskets, modelled)
-    model = baskets.sparkSession.sparkContext.broadcast((items, weights))
-    suggestions = baskets.mapInArrow(
-        partial(_suggest, model, count), "id bigint, position int, item bigint, score double"
+    pages = F.sequence(F.lit(1), chunk_number(F.size("items") + count, _ITEMS_PER_PAGE))
+    wanted = (
+        baskets.repartition("id")
+        .withColumn("page", F.explode(pages))
+        .withColumn("nominator", F.explode(F.array_append("items", None)))
     )
-    if len(items) < model_items:
-        return suggestions
-
-    deepest = F.size("items") + count
-    fallbacks = (
-        baskets.where(deepest > model_items)
-        .withColumn("row_number", F.explode(F.sequence(F.lit(model_items + 1), deepest)))
-        .join(number_rows(counts, by_popularity), "row_number")
+    scores = (
+        look_up(wanted, _nominee_pages(baskets), ["nominator", "page"], "inner")
+        .select("id", "items", F.inline("nominees"))
         .where("not array_contains(items, item)")
-        .selectExpr("id", "item", "double(-row_number) as score")
+        .groupBy("id", "item")
+        .agg((F.sum("similarity") / _SCALE).alias("score"))
     )
-    scored = suggestions.drop("position").unionByName(fallbacks)
-    return top_per_group(scored, ["id"], "score", "item", count).select(*suggestions.columns)
+    best = top_per_group(scores, ["id"], "score", "item", count)
+    return best.select("id", "position", "item", "score")
 
 
-def _fit(baskets: DataFrame, modelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The modelled items, ascending, and their similarities."""
-    singles = modelled.toArrow().sort_by("item")
-    pairs = (
+def _nominee_pages(baskets: DataFrame) -> DataFrame:
+    """(nominator, page, nominees): all items that share a basket with one, most similar first.
+
+    The null nominator, which every basket consults, lists all items in order with similarity 0.
+    """
+    counts = materialize(item_counts(baskets, "items"))
+    norms = F.sqrt(F.col("count_a") + _SHRINKAGE) * F.sqrt(F.col("count_b") + _SHRINKAGE)
+    by_similarity = Window.partitionBy("nominator").orderBy(F.desc("similarity"), "item")
+    neighbours = (
         pair_counts(baskets, "items")
-        .join(modelled.selectExpr("item as item_a"), "item_a", "left_semi")
-        .join(modelled.selectExpr("item as item_b"), "item_b", "left_semi")
-        .toArrow()
+        .join(counts.toDF("item_a", "count_a"), "item_a")
+        .join(counts.toDF("item_b", "count_b"), "item_b")
+        .select(
+            F.expr("stack(2, item_a, item_b, item_b, item_a) as (nominator, item)"),
+            F.ceil(_SCALE * F.col("count") / norms).alias("similarity"),
+        )
+        .withColumn("row_number", F.row_number().over(by_similarity))
+    )
+    strangers = number_rows(counts, ["item"]).selectExpr("null", "item", "0", "row_number")
+    return materialize(
+        neighbours.union(strangers)
+        .groupBy("nominator", chunk_number(F.col("row_number"), _ITEMS_PER_PAGE).alias("page"))
+        .agg(F.collect_list(F.struct("item", "similarity")).alias("nominees"))
     )
-    items, norms = singles["item"].to_numpy(), np.sqrt(singles["count"].to_numpy() + _SHRINKAGE)
-    a, b = (np.searchsorted(items, pairs[side].to_numpy()) for side in ("item_a", "item_b"))
-    weights = np.zeros((len(items), len(items)), np.float32)
-    weights[a, b] = weights[b, a] = pairs["count"].to_numpy() / (norms[a] * norms[b])
-    return items, weights
-
-
-def _suggest(
-    model: Broadcast, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    modelled, weights = model.value
-    for batch in batches:
-        for start in range(0, len(batch), _BASKETS_PER_STEP):
-            baskets = batch.slice(start, _BASKETS_PER_STEP)
-            items, sizes = flat_lists(baskets["items"])
-            known = np.isin(items, modelled)
-            rows = np.repeat(np.arange(len(sizes)), sizes)[known]
-            columns = np.searchsorted(modelled, items[known])
-            turns = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            costs = np.zeros((len(sizes), len(modelled)), np.float32)
-            for turn in np.unique(turns):
-                costs[rows[turns == turn]] -= weights[columns[turns == turn]]
-            costs[rows, columns] = np.inf
-            basket, position, choice, cost = smallest_per_row(costs, count)
-            yield pa.record_batch(
-                [baskets["id"].take(basket), position, modelled[choice], np.abs(cost, dtype=float)],
-                ["id", "position", "item", "score"],
-            )

@@ -63,16 +63,31 @@ def similar_pairs(
     ).toDF("id", "set_id", "copies", "shared_count")
 
     twins = _pairs_in_tiles(members, "set_id", "id", F.col("copies"))
-    relatives = (
-        _verified(_candidates(distinct, threshold, min_size, recall), distinct, threshold)
-        .join(members.selectExpr("set_id as set_id_a", "id as one"), "set_id_a")
-        .join(members.selectExpr("set_id as set_id_b", "id as other"), "set_id_b")
-    )
+    similar = _verified(_candidates(distinct, threshold, min_size, recall), distinct, threshold)
+    relatives = _expand_to_members(similar, members)
     return twins.selectExpr("id_a", "id_b", "shared_count", "1d as jaccard").union(
         relatives.selectExpr("least(one, other)", "greatest(one, other)", "shared_count", "jaccard")
     )
 
 
+def _expand_to_members(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each pair of sets for `one` member of the first and each `other` of the second.
+
+    Both sides are cut into tiles, and the pairs of tiles are dealt out before they are expanded.
+    They are too small for adaptive execution to keep them apart, hence the fixed number of tasks.
+    """
+    tile = F.pmod(F.xxhash64("id"), chunk_number(F.col("copies"), ROWS_PER_TILE))
+    tiles = members.groupBy("set_id", tile).agg(F.collect_list("id"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        set_pairs.join(tiles.toDF("set_id_a", "tile_a", "ids_a"), "set_id_a")
+        .join(tiles.toDF("set_id_b", "tile_b", "ids_b"), "set_id_b")
+        .repartition(tasks, "set_id_a", "tile_a", "set_id_b", "tile_b")
+        .withColumn("one", F.explode("ids_a"))
+        .withColumn("other", F.explode("ids_b"))
+    )
+
+
 def _candidates(
     distinct: DataFrame, threshold: Fraction, min_size: int, recall: float
 ) -> DataFrame:

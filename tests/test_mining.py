@@ -5,10 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from faunaflow.operators import itemsets
 from faunaflow.operators.recommendation import recommend
@@ -50,20 +50,32 @@ def subset_counts(baskets: list[list[int]], sizes: range) -> Counter:
     return Counter(s for b in baskets for size in sizes for s in itertools.combinations(b, size))
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.sets(st.integers(-3, 8)).map(sorted), max_size=20))
-def test_a_task_counts_the_pairs_of_its_baskets(baskets):
-    batch = pa.record_batch([pa.array(baskets, pa.list_(pa.int64()))], ["items"])
-    cells = itemsets._gram_matrix(iter([batch.slice(0, 3), batch.slice(3)]))
-    counted = {(r["item_a"], r["item_b"]): r["count"] for part in cells for r in part.to_pylist()}
+@settings(deadline=None, database=None, max_examples=10)
+@given(baskets=st.lists(st.sets(st.integers(-3, 8)).map(sorted), max_size=20))
+def test_the_pairs_of_all_baskets_are_counted(spark, baskets):
+    frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
+    counted = {(a, b): count for a, b, count in itemsets.pair_counts(frame, "items").collect()}
     assert counted == subset_counts(baskets, range(2, 3))
 
 
-def test_frequent_sets_are_exact_when_candidates_need_several_passes(spark):
+def test_baskets_lose_their_infrequent_items_and_merge(spark, monkeypatch):
+    shrink, remainders = itemsets._next_remainders, []
+
+    def record(*level):
+        remainders.append(rows_of(shrink(*level)))
+        return shrink(*level)
+
+    monkeypatch.setattr(itemsets, "_next_remainders", record)
+    baskets = spark.range(10, 20).selectExpr("array(1L, 2L, 3L, id) as items")
+    assert itemsets.frequent_itemsets(baskets, "items", min_count=2).count() == 7
+    assert remainders == [[([1], [2, 3], 10), ([2], [3], 10)], [([1, 2], [3], 10)], []]
+
+
+def test_frequent_sets_are_exact_at_every_size(spark):
     generator = random.Random(4)
     baskets = [sorted(generator.sample(range(-2, 5), generator.randint(0, 6))) for _ in range(150)]
     frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
-    found = itemsets.frequent_itemsets(frame, "items", min_count=13, candidates_per_pass=20)
+    found = itemsets.frequent_itemsets(frame, "items", min_count=13)
     expected = {s: n for s, n in subset_counts(baskets, range(1, 7)).items() if n >= 13}
     assert max(map(len, expected)) >= 4
     assert sorted((tuple(items), n) for items, n in found.collect()) == sorted(expected.items())
@@ -254,9 +266,28 @@ def test_a_move_that_only_occurs_hidden_is_never_suggested(spark, tables):
     assert (1, 99) in rows_of(unhidden, "creature_id", "move_id")
 
 
-def test_items_outside_the_model_fill_short_lists(spark):
+def test_unrelated_items_fill_short_lists(spark):
     baskets = [(1, [1, 2, 3]), (2, [1, 2, 3, 4]), (3, [1, 5]), (4, [6])]
     frame = spark.createDataFrame(baskets, "id bigint, items array<bigint>")
-    found = rows_of(recommend(frame, count=3, model_items=2))
+    found = rows_of(recommend(frame, count=3))
     lists = {id: [row[2] for row in found if row[0] == id] for id, _ in baskets}
     assert lists == {1: [4, 5, 6], 2: [5, 6], 3: [2, 3, 4], 4: [1, 2, 3]}
+
+
+def test_two_rare_moves_among_thousands_suggest_each_other(spark, tables):
+    common = [(id, id // 3) for id in range(3 * 5_200)]
+    rare = [(-1, 9_001), (-1, 9_002), (-2, 9_001), (-3, 9_002)]
+    found = move_models.recommend_moves(spark, tables(creature_moves=common + rare))
+    best = found.where("creature_id < -1 and position = 1 and score > 0")
+    assert rows_of(best, "creature_id", "move_id") == [(-3, 9_001), (-2, 9_002)]
+
+
+def test_the_pairs_of_two_large_groups_come_from_several_tasks(spark, tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    known = [(id, move) for id in range(5_000) for move in range(20 + id % 2)]
+    pairs = moves.similar_movesets(spark, tables(creature_moves=known))
+    a, b = pairs.columns[:2]
+    tasks = pairs.where("jaccard < 1").withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, sizes, sums = zip(*tasks.agg(F.count("*"), F.sum(F.col(a) * F.col(b))).collect())
+    assert sum(sizes) == 2_500**2 > 1.5 * max(sizes)
+    assert sum(sums) == sum(range(0, 5_000, 2)) * sum(range(1, 5_000, 2))
