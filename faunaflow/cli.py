@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,9 @@ from faunaflow.session import build_session
 from faunaflow.sources.folders import Folder
 from faunaflow.sources.service import LiveService
 from faunaflow.sources.tables import read_table
-from faunaflow.sources.text_files import watch_text_files
-from faunaflow.streaming.warehouse import WarehouseLoad, load_landing_folder
+from faunaflow.streaming.inbox import Inbox
+from faunaflow.streaming.serving import ServedLoad
+from faunaflow.streaming.warehouse import load_landing_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -82,8 +84,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     landing, folder = Folder(spark, options.landing), Folder(spark, options.warehouse)
     stored = Warehouse(spark, options.stored) if options.stored else None
     if options.follow:
-        load = WarehouseLoad(folder, stored, options.strict)
-        load.start(watch_text_files(landing)).awaitTermination()
+        load = ServedLoad(folder, stored, options.strict)
+        Inbox(landing, folder).follow(load, stop=Event())
     else:
         load = load_landing_folder(landing, folder, stored, options.strict)
     return bridge_sizes(load.warehouse)

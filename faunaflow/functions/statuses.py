@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIRST_CLIENT_ERROR = 400
+FIRST_ERROR_STATUS = 400
 _FIRST_SERVER_ERROR = 500
 
 
 def is_success() -> Column:
     """Whether the request succeeded, whatever the body holds. Never null."""
     status = F.col("http_status")
-    return status.isNotNull() & (status < _FIRST_CLIENT_ERROR)
+    return status.isNotNull() & (status < FIRST_ERROR_STATUS)
 
 
 def failure_reason() -> Column:
@@ -19,5 +19,5 @@ def failure_reason() -> Column:
     return (
         F.when(status.isNull(), "no_answer")
         .when(status >= _FIRST_SERVER_ERROR, "server_error")
-        .when(status >= _FIRST_CLIENT_ERROR, "client_error")
+        .when(status >= FIRST_ERROR_STATUS, "client_error")
     )

@@ -4,16 +4,22 @@ The pages and answers are stored as the `catalog_pages` and `api_responses` tabl
 folder, so every audit and monitor can be run on that folder afterwards.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faunaflow.operators.constraints import enforce
 from faunaflow.operators.lanes import DEFAULT_THROTTLE, Throttle
 from faunaflow.plans.extract.extraction import Extraction
 from faunaflow.sources.folders import Folder
+from faunaflow.sources.scratch import materialize
 from faunaflow.sources.service import LiveService
 from faunaflow.sources.stored import AppendTable
 from faunaflow.sources.tables import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 
 def known_catalogs(pages: DataFrame) -> DataFrame:
     """The (kind, catalog_url) of every catalog that has been looked at before."""
@@ -22,8 +28,7 @@ def known_catalogs(pages: DataFrame) -> DataFrame:
 
 def check_catalogs(catalogs: DataFrame, service: LiveService, work: Folder) -> None:
     """The daily check: store a look at the first page of each of `catalogs`."""
-    pages = _page_table(work)
-    pages.append(service.catalog_pages(catalogs, run_id=None), pages.last_increment() + 1)
+    _store(service.catalog_pages(_first_pages(catalogs), run_id=None), work, strict=False)
 
 
 def crawl(
@@ -35,15 +40,42 @@ def crawl(
 ) -> DataFrame:
     """Walk `catalogs`, fetch their documents, and publish and return the records that are new.
 
-    Called again with the same `run_id` after a stop, it repeats no stored walk or request.
+    A page that cannot be read is stored in `rejects/catalog_pages` and cuts its catalog short; in
+    strict mode it raises before any document is fetched. Called again with the same `run_id`, the
+    crawl carries on from such pages and from a stop, and repeats no stored page or request.
     """
     pages = _page_table(extraction.work)
     of_this_run = F.col("run_id") == run_id
-    remaining = catalogs.join(pages.read().where(of_this_run), "catalog_url", "left_anti")
-    pages.append(service.catalog_pages(remaining, run_id, throttle), pages.last_increment() + 1)
+    stored = pages.read().where(of_this_run).join(catalogs, "catalog_url", "left_semi")
+    linked = stored.selectExpr("kind", "catalog_url", "next_url as url").dropna()
+    missing = _first_pages(catalogs).union(linked).subtract(stored.select(linked.columns))
+    _store(service.catalog_pages(missing, run_id, throttle), extraction.work, extraction.strict)
     extraction.fetch_catalogs(pages.read().where(of_this_run), service, throttle)
     return extraction.publish_new()
 
 
+def failed_pages(work: Folder) -> AppendTable:
+    """The requests for catalog pages that gave none."""
+    return AppendTable(
+        work / "rejects/catalog_pages",
+        "run_id bigint, kind string, catalog_url string, url string, fetched_at timestamp_ntz, "
+        "http_status int, reason string",
+    )
+
+
+def _first_pages(catalogs: DataFrame) -> DataFrame:
+    return catalogs.selectExpr("kind", "catalog_url", "catalog_url as url")
+
+
+def _store(walk: DataFrame, work: Folder, strict: bool) -> None:
+    answers = materialize(walk)
+    read, failed = answers.where("reason is null"), answers.where("reason is not null")
+    for table, rows in ((_page_table(work), read), (failed_pages(work), failed)):
+        table.append(rows, table.last_increment() + 1)
+    enforce(failed.select("url", "http_status", "reason"), "a catalog page failed", strict)
+    if failures := failed.count():
+        logger.warning("%d catalog pages failed; see %s", failures, failed_pages(work).folder.path)
+
+
 def _page_table(work: Folder) -> AppendTable:
     return AppendTable(work / "catalog_pages.parquet", SCHEMAS["catalog_pages"])

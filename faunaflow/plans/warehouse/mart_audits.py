@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faunaflow.kinds import MOVE, TYPE, Kind
+from faunaflow.operators.history import each_period
 from faunaflow.operators.joins import stack
 from faunaflow.plans.warehouse.history import loaded_debuts, type_spans
+from faunaflow.plans.warehouse.marts import GENERATION_COLUMNS
 from faunaflow.plans.warehouse.model import Warehouse, id_column, name_column
 from faunaflow.registry import job
 
@@ -18,11 +20,14 @@ def creatures_missing_from_marts(spark: SparkSession, data_dir: str) -> DataFram
     def known(rows: DataFrame, kind: Kind) -> DataFrame:
         return rows.join(warehouse.dimension(kind), id_column(kind), "left_semi")
 
+    spans = type_spans(warehouse, loaded_debuts(warehouse))
+    holdings = each_period(spans, warehouse.calendar, "generation_id")
+    shown = holdings.where(F.col("generation_id").isin(*GENERATION_COLUMNS))
     counted = {
         "type_popularity": known(warehouse.table("creature_types"), TYPE),
         "move_popularity": known(warehouse.table("creature_moves"), MOVE),
         "creature_rating": warehouse.table("creature_stats"),
-        "type_generation_matrix": known(type_spans(warehouse, loaded_debuts(warehouse)), TYPE),
+        "type_generation_matrix": known(shown, TYPE),
     }
     creatures = warehouse.table("creatures").select("creature_id").distinct()
     return stack(

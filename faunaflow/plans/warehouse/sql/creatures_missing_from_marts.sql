@@ -12,3 +12,4 @@ except
 select creature_id, 'creature_rating' from creature_stats
 except
 select creature_id, 'type_generation_matrix' from ({{labelled_type_history}})
+where generation_id between 1 and 8

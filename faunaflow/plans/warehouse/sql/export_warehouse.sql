@@ -1,14 +1,9 @@
-with members as (
-    select kind, lookup_id as id, name from lookups where kind in ('type', 'move', 'stat')
-    union all select 'generation', generation_id, name from generations
-),
-records as (
-    select kind, id, to_json({id: id, name: min(name)})::varchar as record
-    from members where name is not null group by kind, id
+with records as (
+    select kind, id, to_json({id: id, name: name})::varchar as record from ({{smallest_names}})
     union all select 'creature', creature_id, record from ({{export_creature_records}})
 )
 select kind, 'processed_' || kind || '_part_' || (place // 100 + 1) || '.json' as file_name,
        count(*) as record_count, min(id) as first_id, max(id) as last_id,
-       sha256('[' || string_agg(record, ',' order by id) || ']' || chr(10)) as sha256
+       sha256('[' || string_agg(record, ',' order by id) || ']') as sha256
 from (select *, row_number() over (partition by kind order by id) - 1 as place from records)
 group by all

@@ -134,10 +134,12 @@ def repair_double_loads(
 ) -> DataFrame:
     """Rewrite the creature table and the bridges with one row per key, reporting what went.
 
-    `work_dir` becomes a data folder of the five repaired tables and must not hold them yet.
+    `work_dir` becomes a data folder of the five repaired tables; earlier ones are set aside.
     A key is conflicting if its rows differed in more than their audit columns.
     """
     warehouse, folder = Warehouse(spark, data_dir), work_folder(spark, work_dir)
+    if folder.uri == Folder(spark, data_dir).uri:
+        raise ValueError("the repaired tables need a folder of their own")
     repairs = (partial(_repair, warehouse, table, folder) for table in ("creatures", *BRIDGE_LINKS))
     return stack(run_together(spark, *repairs))
 
@@ -145,12 +147,15 @@ def repair_double_loads(
 def _repair(warehouse: Warehouse, table: str, folder: Folder) -> DataFrame:
     """Write one repaired table, counting on the way, and return its row of the report."""
     counts = Observation()
-    _one_row_per_key(warehouse, table).observe(
+    repaired = _one_row_per_key(warehouse, table).observe(
         counts,
         F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_before"),
         F.count_if(F.col("copies") > 1).alias("repeated_keys"),
         F.count_if("conflicting").alias("conflicting_keys"),
-    ).drop("copies", "conflicting").write.parquet(f"{folder.path}/{table}.parquet")
+    )
+    with folder.draft() as draft:
+        repaired.drop("copies", "conflicting").write.parquet(draft.path)
+        draft.replace(folder / f"{table}.parquet")
     observed = {name: F.lit(value).cast("bigint") for name, value in counts.get.items()}
     return (
         read_table(warehouse.spark, folder.path, table)

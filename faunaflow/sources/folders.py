@@ -80,6 +80,17 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def replace(self, target: Folder) -> None:
+        """Rename this draft to `target`, after setting aside whatever lies there."""
+        target.set_aside()
+        self.publish_as(target)
+
+    def set_aside(self) -> None:
+        """Keep this folder, if it exists, under a new name beside it that readers skip."""
+        if self.exists():
+            parent, _, name = self.path.rpartition("/")
+            self.publish_as(Folder(self.spark, f"{parent}/_earlier-{name}-{uuid.uuid4().hex}"))
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

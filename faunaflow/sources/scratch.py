@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.sources.folders import Folder
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> Folder:
     """Where a job keeps its tables and files: `work_dir`, or else a new shared folder."""
@@ -20,15 +25,27 @@ def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. Later steps read only the
     columns they need, and Spark chooses between broadcast and shuffle by the table's real size.
-    The table lasts as long as the application. Very large rows need a limit of `rows_per_file`,
-    as a file is read thousands of rows at a time.
+    The table lasts as long as the application, or as the `scratch_scope` around the call. Very
+    large rows need a limit of `rows_per_file`, as a file is read thousands of rows at a time.
     """
-    spark = frame.sparkSession
-    path = (_application_folder(spark).temporary() / "rows").path
+    spark, scope = frame.sparkSession, _scope.get()
+    folder = scope / uuid.uuid4().hex if scope else _application_folder(spark).temporary()
+    path = (folder / "rows").path
     frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes in the block when it ends, as a live job must."""
+    with _application_folder(spark).draft() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def _application_folder(spark: SparkSession) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"faunaflow-{spark.sparkContext.applicationId}"
 

@@ -15,27 +15,42 @@ from faunaflow.sources.folders import Folder
 
 NOTHING_STORED = -1
 
+_KEY_RANGES = 31
+
 
 class AppendTable:
     """A table that grows by increments, each in a folder `increment=<n>`.
 
     With `split_by`, each value of that column gets a table of its own, `<column>=<value>`.
-    They are written in one pass and can be read singly or together.
+    They are written in one pass and can be read singly or together. With `bucket_by`, an
+    increment has a subfolder for each value of that column, which a filter on it skips.
     """
 
-    def __init__(self, folder: Folder, schema: str, split_by: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        split_by: str | None = None,
+        bucket_by: str | None = None,
+        rows_per_file: int = 0,
+    ):
         self.folder = folder
         self._schema = schema
         self._split_by = [split_by] if split_by else []
+        self._layout = [*self._split_by, "increment", *([bucket_by] if bucket_by else [])]
+        self._rows_per_file = rows_per_file
 
-    def append(self, rows: DataFrame, increment: int) -> None:
+    def append(self, rows: DataFrame, increment: int, sort_by: str | None = None) -> None:
         """Store the table's columns of `rows`. An increment without rows leaves no trace."""
         name = f"increment={increment}"
         if (self.folder / name).exists():
             return
         typed = rows.to(StructType.fromDDL(self._schema)).withColumn("increment", F.lit(increment))
+        if sort_by:
+            typed = typed.sortWithinPartitions(*self._layout, sort_by)
         with self.folder.draft() as draft:
-            typed.write.partitionBy(*self._split_by, "increment").parquet(draft.path)
+            writer = typed.write.option("maxRecordsPerFile", self._rows_per_file)
+            writer.partitionBy(*self._layout).parquet(draft.path)
             for part in self._parts(draft):
                 (draft / part).publish_as(self.folder / part)
 
@@ -62,10 +77,13 @@ class AppendTable:
         reader = self.folder.spark.read.schema(self._schema).option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / part).path for part in parts)).drop("increment")
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, **options: object) -> DataFrame:
         """The table as a stream of appended rows. Each consumer keeps its own position."""
-        reader = self.folder.spark.readStream.schema(f"{self._schema}, increment bigint")
-        return reader.parquet(self.folder.create().path).drop("increment")
+        # The columns of the folder names come last, even if the stream starts before any exist.
+        fields = StructType.fromDDL(f"{self._schema}, increment bigint")
+        names = [name for name in fields.names if name not in self._layout] + self._layout
+        reader = self.folder.spark.readStream.schema(StructType([fields[name] for name in names]))
+        return reader.options(**options).parquet(self.folder.create().path).drop("increment")
 
     def _tables(self, root: Folder) -> list[str]:
         if not self._split_by:
@@ -84,7 +102,9 @@ class VersionedTable:
         self.folder = folder
         self._schema = schema
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
+    def write(
+        self, rows: DataFrame, version: int | None = None, split_by: str | None = None
+    ) -> None:
         """Store `rows` as `version`, by default the next one. Older versions stay readable."""
         if version is None:
             version = self.last_version() + 1
@@ -92,7 +112,8 @@ class VersionedTable:
         if target.exists():
             return
         with self.folder.draft() as draft:
-            rows.to(StructType.fromDDL(self._schema)).write.parquet(draft.path)
+            typed = rows.to(StructType.fromDDL(self._schema))
+            typed.write.parquet(draft.path, partitionBy=split_by)
             draft.publish_as(target)
 
     def last_version(self, before: int | None = None) -> int:
@@ -114,6 +135,10 @@ class MergedTable:
     the same result however the rows are ordered or split. Increments are stored merged within
     themselves and are merged with each other on reading. Every `snapshot_every` increments the
     result is stored as well, so that a read never merges more than that many.
+
+    With `sorted_by`, an integer key, the files hold ranges of that key in order, and a read for
+    some keys skips the Parquet pages of the others. With `keep_history`, increments are stored
+    as they come.
     """
 
     def __init__(
@@ -122,20 +147,25 @@ class MergedTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 30,
+        sorted_by: str | None = None,
+        keep_history: bool = False,
     ):
         self._upserts = AppendTable(folder / "upserts", schema)
         self._snapshots = VersionedTable(folder / "snapshots", schema)
         self._merge = merge
         self._snapshot_every = snapshot_every
+        self._sorted_by = sorted_by
+        self._keep_history = keep_history
 
     def upsert(self, rows: DataFrame, increment: int) -> None:
         """Merge `rows` into the table, unless `increment` has been applied before."""
         snapshot = self._snapshots.last_version()
         if increment < snapshot and increment not in self._upserts.increments():
             raise ValueError(f"increment {increment} is new but older than snapshot {snapshot}")
-        self._upserts.append(self._merge(rows), increment)
+        stored = rows if self._keep_history else self._merge(rows)
+        self._upserts.append(self._in_key_order(stored), increment, self._sorted_by)
         if increment - snapshot >= self._snapshot_every:
-            self._snapshots.write(self.read(before=increment + 1), increment)
+            self._snapshots.write(self._in_key_order(self.read(before=increment + 1)), increment)
 
     def last_increment(self) -> int:
         """The highest increment that brought rows, or `NOTHING_STORED`."""
@@ -147,9 +177,26 @@ class MergedTable:
         recent = self._upserts.read_increments(range(self._snapshots.last_version(end) + 1, end))
         rows = self._snapshots.read(end).unionByName(recent)
         if keys is not None:
+            if self._sorted_by:
+                rows = rows.where(_key_ranges(keys, self._sorted_by))
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows)
 
+    def history(self) -> DataFrame:
+        """The stored rows of all increments, not merged with each other."""
+        return self._upserts.read()
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        key = self._sorted_by
+        return rows.repartitionByRange(key).sortWithinPartitions(key) if key else rows
+
+
+def _key_ranges(keys: DataFrame, key: str) -> str:
+    """A condition of a few ranges that hold all `keys`, and are tight if these are few or close."""
+    cells = keys.dropna(subset=key).groupBy(F.pmod(F.shiftright(key, 10), _KEY_RANGES))
+    ranges = cells.agg(F.min(key), F.max(key)).collect()
+    return " or ".join([f"{key} is null", *(f"{key} between {a} and {b}" for _, a, b in ranges)])
+
 
 def _number(folder_name: str) -> int:
     return int(folder_name.rpartition("=")[2])

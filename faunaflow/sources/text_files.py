@@ -2,97 +2,159 @@
 
 A row is (kind, file_path, file_text), where `file_path` is relative to the kind's subfolder.
 Names come from data, so they are percent-encoded on writing and decoded on reading: any name
-can be stored, and none can point outside the folder or hide from Spark's listing.
+can be stored, and none can point outside the folder or hide from a listing.
+
+The executors list, read and write the files through Arrow. Spark's own file sources would keep
+all paths in one process, skip empty files and choose the names of new ones.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from urllib.parse import quote, urlsplit
+from itertools import batched
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from faunaflow.sources.folders import Folder
 
-FILE_ENDING = "\n"
-# A backlog is loaded in steps of this many files, so that a stop never loses much work.
-FILES_PER_INCREMENT = 100_000
+# A folder directly below a kind that holds this entry is complete, and is not listed twice.
+SEAL = "_SEALED"
+# A folder whose name starts like this only groups files, and is no part of their paths.
+DELIVERY = "delivery="
 
 # File systems limit a name to 255 bytes. A longer one is continued in a subfolder.
 _LONGEST_NAME = 240
 _CONTINUATION = "%/%"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_HIDDEN = re.compile(r"(^|/)[._]")
+_FILES_PER_BATCH, _PARALLEL_READS = 256, 8
+_LISTING = "kind string, file_path string, arrived_at timestamp_ntz, location string, unit string"
 
 
-def read_text_files(folder: Folder) -> DataFrame:
-    """Every file at any depth. Spark lists neither hidden files nor those of zero bytes."""
-    return _files(folder.spark.read, folder)
+def read_text_files(folder: Folder, wanted: Column | str = "true") -> DataFrame:
+    """The files at any depth whose kind and path are `wanted`, empty but not hidden ones too."""
+    files = list_files(folder).where(wanted).select("kind", "file_path", "location")
+    return with_file_text(files, folder)
 
 
-def watch_text_files(folder: Folder, files_per_increment: int = FILES_PER_INCREMENT) -> DataFrame:
-    """Like `read_text_files`, as a stream that yields each file once, however old it is.
+def list_files(folder: Folder, known_units: DataFrame | None = None) -> DataFrame:
+    """(kind, file_path, arrived_at, location, unit) of the files outside the `known_units`.
 
-    Spark looks up each new file in a task of its own, which takes longer than loading it. Unless
-    the session limits the number of listing tasks, this sets it to the number of cores.
+    A file's `unit` is its sealed folder, or else the file itself. Known folders are not entered.
     """
-    spark = folder.spark
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_increment)
-    return _files(reader, folder)
-
 
-def write_text_files(files: DataFrame, folder: Folder) -> None:
-    """Write one file per row, from the executors. `FILE_ENDING` keeps an empty one visible."""
-    written = files.select("kind", "file_path", "file_text").mapInArrow(
-        partial(_write_files, folder.uri), "file_count bigint"
-    )
-    written.write.format("noop").mode("append").save()
+    def unknown(rows: DataFrame) -> DataFrame:
+        return rows if known_units is None else rows.join(known_units, "unit", "left_anti")
 
-
-def _files(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    texts = reader.text(folder.create().path, wholetext=True, recursiveFileLookup=True)
-    depth = urlsplit(folder.uri).path.count("/")
-    layout = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/([^/]++)/(.+)"
-    return texts.select(
-        _stored_name(F.regexp_extract("_metadata.file_path", layout, 1)).alias("kind"),
-        _stored_name(F.regexp_extract("_metadata.file_path", layout, 2)).alias("file_path"),
-        F.col("value").alias("file_text"),
-    )
+    uri = folder.create().uri
+    entries = folder.spark.range(0, 1, 1, 1).mapInArrow(partial(_list_kinds, uri), "unit string")
+    spread = unknown(entries).repartition("unit")
+    return unknown(spread.mapInArrow(partial(_list_entries, uri), _LISTING))
 
 
-def _stored_name(uri_part: Column) -> Column:
-    return _unquote(F.replace(_unquote(uri_part), F.lit(_CONTINUATION)))
+def with_file_text(files: DataFrame, folder: Folder) -> DataFrame:
+    """Replace each listed file's `location` in `folder` by its `file_text`; null if it is gone."""
+    schema = files.drop("location").withColumn("file_text", F.lit(None).cast("string")).schema
+    # Paths are so small that adaptive execution would leave all the reading to one task.
+    spread = files.repartition(folder.spark.sparkContext.defaultParallelism, "location")
+    return spread.mapInArrow(partial(_read_files, folder.uri), schema)
 
 
-def _unquote(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def write_text_files(files: DataFrame, folder: Folder) -> dict[str, str]:
+    """Write each row's text as it is, null as an empty file. Returns a digest for each kind."""
+    content = F.xxhash64("file_path", "file_text").alias("hash")
+    written = files.select("kind", "file_path", "file_text", content).mapInArrow(
+        partial(_write_files, folder.uri), "kind string, hash bigint"
+    )
+    return dict(map(tuple, written.groupBy("kind").agg(F.hex(F.bit_xor("hash"))).collect()))
 
 
-def _safe_name(name: str) -> str:
+def stored_name(name: str) -> str:
+    """The relative path under which a name is stored."""
     quoted = re.sub(r"^[._]", lambda match: f"%{ord(match[0]):X}", quote(name, safe=""))
     starts = range(0, len(quoted), _LONGEST_NAME)
     return _CONTINUATION.join(quoted[start : start + _LONGEST_NAME] for start in starts)
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
     file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return file_system, f"{root.rstrip('/')}/"
+
+
+def _list_kinds(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in the folder of each kind."""
+    file_system, root = _open_folder(uri)
+    for kind in (info for _ in batches for info in file_system.get_file_info(FileSelector(root))):
+        if kind.type == FileType.Directory and not _HIDDEN.search(kind.base_name):
+            names = (info.base_name for info in file_system.get_file_info(FileSelector(kind.path)))
+            units = [f"{kind.base_name}/{name}" for name in names if not _HIDDEN.search(name)]
+            yield pa.record_batch({"unit": pa.array(units, pa.string())})
+
+
+def _list_entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open_folder(uri)
+
+    def describe(file: FileInfo, sealed_in: str | None) -> dict:
+        location = file.path.removeprefix(root)
+        kind, _, path = location.replace(_CONTINUATION, "").partition("/")
+        return {
+            "kind": unquote(kind),
+            "file_path": unquote(re.sub(f"^{DELIVERY}[^/]*/", "", path)),
+            "arrived_at": file.mtime.replace(tzinfo=None),
+            "location": location,
+            "unit": sealed_in or location,
+        }
+
+    def files_of(entry: str) -> Iterator[dict]:
+        found = [file_system.get_file_info(root + entry)]
+        if found[0].type == FileType.Directory:
+            found = file_system.get_file_info(FileSelector(root + entry, recursive=True))
+        sealed = any(info.path == f"{root}{entry}/{SEAL}" for info in found)
+        for info in found:
+            if info.is_file and not _HIDDEN.search(info.path.removeprefix(root)):
+                yield describe(info, entry if sealed else None)
+
+    entries = (entry for batch in batches for entry in batch["unit"].to_pylist())
+    for files in batched((file for entry in entries for file in files_of(entry)), _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(files))
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open_folder(uri)
+
+    def read(location: str) -> str | None:
+        try:
+            with file_system.open_input_stream(root + location, compression=None) as stream:
+                return stream.readall().decode(errors="replace")
+        except FileNotFoundError:
+            return None
+
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                files = batch.slice(start, _FILES_PER_BATCH)
+                texts = pa.array(pool.map(read, files["location"].to_pylist()), pa.string())
+                yield files.drop_columns("location").append_column("file_text", texts)
+
+
+def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open_folder(uri)
     # A lost or speculative task may leave its hidden file behind, but never half a visible one.
     hidden_name = f".{uuid.uuid4().hex}"
     parents = set()
     for batch in batches:
         for row in batch.to_pylist():
-            path = f"{root}/{_safe_name(row['kind'])}/{_safe_name(row['file_path'])}"
+            path = f"{root}{stored_name(row['kind'])}/{stored_name(row['file_path'])}"
             parent = path.rpartition("/")[0]
             if parent not in parents:
                 file_system.create_dir(parent)
                 parents.add(parent)
             with file_system.open_output_stream(f"{parent}/{hidden_name}") as stream:
-                stream.write(f"{row['file_text'] or ''}{FILE_ENDING}".encode())
+                stream.write((row["file_text"] or "").encode())
             file_system.move(f"{parent}/{hidden_name}", path)
-        yield pa.record_batch({"file_count": [batch.num_rows]})
+        yield batch.select(["kind", "hash"])

@@ -18,8 +18,11 @@ class StreamJob(ABC):
 
     Its checkpoint lies in `folder` beside its tables. Started again on the same folder, it
     carries on where it stopped. The two belong together: move or drop them only as a whole.
+    A job that needs only some `columns` of its input names them.
     """
 
+    columns: tuple[str, ...] = ()
+
     def __init__(self, folder: Folder):
         self.folder = folder
 

@@ -90,6 +90,7 @@ class TypeCounts(IncrementalJob):
             "creature_id bigint, change_id bigint, debut bigint, types array<string>, "
             "past_types array<struct<generation_name: string, types: array<string>>>",
             deciding_changes,
+            sorted_by="creature_id",
         )
         self.counts = VersionedTable(
             folder / "type_counts", "type_name string, generation_id bigint, creature_count bigint"

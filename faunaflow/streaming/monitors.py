@@ -15,7 +15,7 @@ from faunaflow.operators.ordering import with_previous
 from faunaflow.plans.warehouse.records import DELETE, is_insert
 from faunaflow.registry import job
 from faunaflow.sources.folders import Folder
-from faunaflow.sources.scratch import work_folder
+from faunaflow.sources.scratch import scratch_scope, work_folder
 from faunaflow.sources.stored import AppendTable, MergedTable, VersionedTable
 from faunaflow.streaming.jobs import LOAD_INTERVAL, IncrementalJob
 from faunaflow.streaming.replay import replay_table
@@ -23,6 +23,7 @@ from faunaflow.streaming.replay import replay_table
 OUTAGE_GAP_SECONDS = 120
 
 _CHANGE_COUNTS = ("change_count", "insert_count", "delete_count")
+_SNAPSHOT_ORDER = ("fetched_at", "page_id")
 _SNAPSHOT_SCHEMA = (
     "page_id bigint, catalog_url string, fetched_at timestamp_ntz, declared_count bigint"
 )
@@ -31,6 +32,7 @@ _SNAPSHOT_SCHEMA = (
 class LoadWindows(IncrementalJob):
     """Counts the changes of each load interval, kind and file."""
 
+    columns = ("kind", "change_action", "filename", "amnd_date")
     reads_rows_once = True
 
     def __init__(self, folder: Folder):
@@ -73,6 +75,8 @@ class FetchOutages(IncrementalJob):
     passed, not on the number of requests. URLs are counted again only where an outage changed.
     """
 
+    columns = ("kind", "url", "fetched_at", "http_status")
+
     def __init__(self, folder: Folder, gap_seconds: int = OUTAGE_GAP_SECONDS):
         super().__init__(folder)
         self._gap_seconds = gap_seconds
@@ -136,10 +140,12 @@ class FetchOutages(IncrementalJob):
 class CatalogCountChanges(IncrementalJob):
     """Keeps the snapshots of first pages at which a catalog's declared count changed.
 
-    A late snapshot can add, alter or withdraw a change, so the catalogs that an increment touches
-    are compared afresh. The others keep their rows.
+    A late snapshot can add, alter or withdraw a change, so each catalog is compared afresh from
+    the snapshot just before its earliest new one. Older changes keep their rows.
     """
 
+    columns = ("page_id", "catalog_url", "url", "fetched_at", "declared_count")
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._snapshots = AppendTable(folder / "snapshots", _SNAPSHOT_SCHEMA)
@@ -153,15 +159,22 @@ class CatalogCountChanges(IncrementalJob):
 
     def process(self, rows: DataFrame, increment: int) -> None:
         self._snapshots.append(rows, increment)
-        touched = rows.select("catalog_url").distinct()
-        snapshots = look_up(self._snapshots.read(), touched, ["catalog_url"], "left_semi")
-        fresh = (
-            with_previous(snapshots, ["declared_count"], ["fetched_at", "page_id"], ["catalog_url"])
-            .selectExpr(*rows.columns, "previous.declared_count as previous_count")
-            .where("declared_count != previous_count")
+        touched = rows.groupBy("catalog_url").agg(F.min("fetched_at").alias("since"))
+        snapshots = look_up(self._snapshots.read(), touched, ["catalog_url"], "inner")
+        older = snapshots.where("fetched_at < since").groupBy("catalog_url")
+        last_before = older.agg(F.max("fetched_at").alias("last_before"))
+        recent = look_up(snapshots, last_before, ["catalog_url"]).where(
+            "fetched_at >= coalesce(last_before, since)"
         )
-        kept = look_up(self.changes.read(before=increment), touched, ["catalog_url"], "left_anti")
-        self.changes.write(kept.unionByName(fresh), increment)
+        earlier = look_up(self.changes.read(before=increment), touched, ["catalog_url"])
+        kept = earlier.where("since is null or fetched_at < since").drop("since")
+        with scratch_scope(self.folder.spark):
+            fresh = (
+                with_previous(recent, ["declared_count"], _SNAPSHOT_ORDER, ["catalog_url"])
+                .where("fetched_at >= since and declared_count != previous.declared_count")
+                .selectExpr(*rows.columns, "previous.declared_count as previous_count")
+            )
+            self.changes.write(kept.unionByName(fresh), increment)
 
 
 @job

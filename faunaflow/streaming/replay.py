@@ -4,15 +4,19 @@ The table is delivered whole and unchanged, in a few periods of equal length. Th
 delivery and stop, so they go through the same increments and restarts as on a live feed.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.functions.file_names import base_name
 from faunaflow.operators.ordering import split_by_time
+from faunaflow.plans.extract.landing import publish
 from faunaflow.sources.folders import Folder
 from faunaflow.sources.stored import NOTHING_STORED, AppendTable
-from faunaflow.sources.tables import SCHEMAS, read_table
-from faunaflow.sources.text_files import watch_text_files, write_text_files
+from faunaflow.sources.tables import read_table
+from faunaflow.sources.text_files import DELIVERY
+from faunaflow.streaming.inbox import Inbox
 from faunaflow.streaming.jobs import StreamJob, drain
 
 DELIVERIES = 2
@@ -29,11 +33,14 @@ def replay_table(
 ) -> None:
     """Append the rows of `table` to a feed in `work`, which `jobs` consume as a stream.
 
-    Rows that the feed already has are not delivered again, so a table may grow between calls.
+    The feed has just the columns that the jobs declare. Rows that it already has are not
+    delivered again, so a table may grow between calls.
     """
     rows = read_table(work.spark, data_dir, table)
     unique_key, arrival_time = _KEY_AND_TIME[table]
-    feed = AppendTable(work / "feed", SCHEMAS[table])
+    needed = {unique_key, arrival_time}.union(*(job.columns or rows.columns for job in jobs))
+    rows = rows.select(*(name for name in rows.columns if name in needed))
+    feed = AppendTable(work / "feed", rows.schema.toDDL())
     delivered = feed.last_increment()
     if delivered != NOTHING_STORED:
         rows = rows.join(feed.read(), unique_key, "left_anti")
@@ -42,11 +49,15 @@ def replay_table(
         drain(feed.read_stream(), *jobs)
 
 
-def replay_landing_files(
-    files: DataFrame, landing: Folder, *jobs: StreamJob, deliveries: int = DELIVERIES
-) -> None:
-    """Restore recorded landing `files` into the folder `landing`, which `jobs` watch."""
-    named = files.where((base_name("file_path") != "") & (F.col("kind") != ""))
-    for delivery in split_by_time(named, "arrived_at", deliveries):
-        write_text_files(delivery, landing)
-        drain(watch_text_files(landing), *jobs)
+def landing_deliveries(files: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
+    """Recorded landing files, cut into periods of arrival."""
+    return split_by_time(files, "arrived_at", deliveries)
+
+
+def deliver_landing_files(files: DataFrame, inbox: Inbox, *jobs: StreamJob) -> None:
+    """Restore those recorded `files` that the inbox's folder lacks, and let `jobs` load them."""
+    missing = files.where((base_name("file_path") != "") & (F.col("kind") != ""))
+    if inbox.landing.names():
+        missing = missing.join(inbox.files(), ["kind", "file_path"], "left_anti")
+    publish(missing, inbox.landing, f"{DELIVERY}{uuid.uuid4().hex}")
+    inbox.load(*jobs, arrivals=files)

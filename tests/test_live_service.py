@@ -10,6 +10,7 @@ from urllib.response import addinfourl
 import pytest
 
 from faunaflow.cli import main
+from faunaflow.operators.constraints import DataQualityError
 from faunaflow.operators.lanes import Throttle
 from faunaflow.plans.extract import live_crawl
 from faunaflow.plans.extract.catalogs import catalog_reconciliation, daily_catalog_count
@@ -66,6 +67,20 @@ def test_a_stopped_crawl_repeats_only_the_lost_instalment(spark, folder, catalog
     ]
 
 
+def test_a_failed_page_stops_a_strict_crawl_that_resumes_there(folder, catalogs, transport, log):
+    def crawl(get):
+        extraction = Extraction(folder, folder / "landing", strict=True)
+        moves = catalogs.where("kind = 'move'")
+        return live_crawl.crawl(moves, LiveService(get), extraction, 1, Throttle(2, 20))
+
+    with pytest.raises(DataQualityError, match="second"):
+        crawl(lambda url: (500, '{"next": "doc/0"}') if url == "second" else transport(url))
+    failures = live_crawl.failed_pages(folder).read()
+    assert rows_of(failures, "url", "http_status") == [("second", 500)]
+    assert crawl(transport).count() == 11
+    assert log.read_text().split().count("first") == 1
+
+
 def test_a_lane_keeps_to_its_rate_in_every_second(spark, transport):
     requests = spark.range(7).selectExpr("1L as run_id", "'move' as kind", "'doc/' || id as url")
     [answers] = LiveService(transport).answer(requests, Throttle(lanes=1, requests_per_second=3))

@@ -66,13 +66,26 @@ def test_snapshots_do_not_change_a_merged_table(folder, rows):
         table.upsert(rows(a=1), 2)
 
 
+def test_a_read_for_one_key_skips_nearly_all_of_a_sorted_table(spark, folder, configure):
+    table = MergedTable(folder, "id bigint, n bigint", lambda rows: rows, 2, sorted_by="id")
+    for increment in range(3):
+        rows = spark.range(200_000).selectExpr("id * 7919 % 200000 as id", f"{increment}L as n")
+        table.upsert(rows, increment)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.exchange.reuse": "false"})
+    found = table.read(keys=spark.range(123_456, 123_457))
+    assert sorted(found.collect()) == [(123_456, n) for n in range(3)]
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    sizes = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert sum(sizes) < 50_000
+
+
 def test_any_file_name_survives_and_stays_inside_its_folder(spark, folder):
     names = ["plain.json", "../../up", "/root", "_a", ".b", "c d+%41:*?[", "é" * 300, "x.gz.json"]
     files = [("move", name, f"line one\nof {name}") for name in names]
     target = folder / "odd place" / "files"
     schema = "kind string, file_path string, file_text string"
     write_text_files(spark.createDataFrame(files, schema), target)
-    assert rows_of(read_text_files(target)) == sorted((k, n, f"{text}\n") for k, n, text in files)
+    assert rows_of(read_text_files(target)) == sorted(files)
     written = [path for path in Path(folder.path).rglob("*") if path.is_file()]
     assert len(written) == len(names)
     assert all(path.is_relative_to(f"{target.path}/move") for path in written)

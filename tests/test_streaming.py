@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +14,7 @@ from faunaflow.plans.warehouse.marts import VIEWS
 from faunaflow.plans.warehouse.model import Warehouse
 from faunaflow.plans.warehouse.records import MOVES, PAST_TYPES, STATS, TYPES
 from faunaflow.registry import all_jobs
+from faunaflow.sources import scratch
 from faunaflow.sources.tables import SCHEMAS
 from faunaflow.sql_twins import twin_sql
 from faunaflow.streaming.bridges import BridgeLoad
@@ -143,7 +145,7 @@ def test_facts_resolved_before_a_name_was_known_are_not_reread(folder, deliver):
     knows_both = creature(7, moves=["a", "b"])
     deliver([change(1, "move", {"id": 1, "name": "a"}), change(2, "creature", knows_both)], load)
     # The resolved facts are damaged on purpose, so that reading them would fail.
-    [resolved] = Path(folder.path).glob("facts/*/waiting=false/*/*.parquet")
+    [resolved] = Path(folder.path).glob("facts/*/waiting=false/*/*/*.parquet")
     resolved.write_text("not parquet")
     deliver([change(3, "move", {"id": 2, "name": "b"})], load)
     assert rows_of(load.writer.table.read()) == [(7, 1), (7, 2)]
@@ -151,6 +153,20 @@ def test_facts_resolved_before_a_name_was_known_are_not_reread(folder, deliver):
     assert rows_of(load.writer.table.read()) == [(7, 1), (7, 2), (7, 3)]
 
 
+def test_a_repeated_name_reads_only_its_own_bucket_of_facts(spark, tables, folder, deliver):
+    names = "abcdefgh"
+    stored = tables(lookups=[(id, "move", name, *AUDIT) for id, name in enumerate(names)])
+    load = BridgeLoad(folder, MOVES, Warehouse(spark, stored))
+    deliver([change(1, "creature", creature(7, moves=[*names, "unknown"]))], load)
+    # The facts of all other buckets are damaged on purpose, so that reading them would fail.
+    files = Path(folder.path).glob("facts/**/*.parquet")
+    others = [file for file in files if "a" not in pq.read_table(file)["move_name"].to_pylist()]
+    for file in others:
+        file.write_text("not parquet")
+    deliver([change(2, "move", {"id": 99, "name": "a"})], load)
+    assert len(others) >= 4 and rows_of(load.writer.table.read_increments([1])) == [(7, 99)]
+
+
 def test_a_strict_bridge_refuses_a_null_value(folder, deliver):
     load = BridgeLoad(folder, STATS, strict=True)
     with pytest.raises(StreamingQueryException, match="a required value is null"):
@@ -250,6 +266,21 @@ def test_a_late_snapshot_withdraws_a_change(folder, deliver):
     assert look("a", {2: 9}) == [(2, 8, 9), (6, 1, 2)]
 
 
+def test_the_catalog_monitor_leaves_no_scratch_tables(folder, deliver, monkeypatch):
+    monkeypatch.setattr(scratch, "_application_folder", lambda spark: folder / "scratch")
+    monitor = CatalogCountChanges(folder / "monitor")
+    for id in range(2):
+        deliver([page(id, "first", None, [], count=id)], monitor, table="catalog_pages")
+        assert (folder / "scratch").exists() and (folder / "scratch").names() == []
+
+
+@pytest.mark.parametrize("name", ["stream_fetch_outages", "stream_catalog_count_changes"])
+def test_a_monitor_is_fed_neither_bodies_nor_listings(spark, tables, folder, name):
+    data = tables(api_responses=[response(1, "move", {})], catalog_pages=[page(1, "a", None, "b")])
+    all_jobs()[name](spark, data, folder.path)
+    assert not {"body", "results"} & {*spark.read.parquet(f"{folder.path}/feed").columns}
+
+
 def test_each_delivery_passes_once_across_a_restart(spark, unruly_dir):
     inserts = duck(unruly_dir).sql(twin_sql("staged_inserts"))
     allowed = set(inserts.select("kind, json_data, id, change_id, filename").fetchall())
