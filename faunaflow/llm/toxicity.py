@@ -45,7 +45,6 @@ _STEM_LENGTHS = (4, 5, 6)
 # An entry of the lexicon has to explain this many toxic examples that nothing else explains.
 _MIN_GAIN = 3.5
 _LEFT_BY_A_HIT = 0.7
-_MIN_PRECISION = 0.6
 # Before any label is seen, one plain insult is just toxic.
 _PRIOR_COEFFICIENTS = (-4.0, 5.0, 0.0)
 _PENALTY = 0.3
@@ -77,7 +76,7 @@ def fit_toxicity_model(
         return ToxicityModel(dict.fromkeys(SEED_INSULTS, 1.0))
 
     clean_cost = max(1.0, 2 * sizes[1] / sizes[0])
-    lexicon = _choose_entries(_rude_candidates(sample), clean_cost)
+    lexicon = _choose_entries(_rude_candidates(sample, clean_cost), clean_cost)
     scored = sample.withColumn("clauses", _clauses(lexicon)).select("label", *_evidence())
     table = np.array(sorted(scored.collect()))
     rows, columns = np.indices(table[:, 1:].shape).reshape(2, -1)
@@ -104,8 +103,8 @@ def _evidence() -> list[Column]:
     return [F.lit(1.0), F.sqrt(total), F.log1p(F.octet_length(whole_text()) / 1000)]
 
 
-def _rude_candidates(sample: DataFrame) -> pa.Table:
-    """(entry, toxic, clean, examples, hits) for the seeds and for all that mostly toxic texts use.
+def _rude_candidates(sample: DataFrame, clean_cost: float) -> pa.Table:
+    """(entry, toxic, clean, examples, hits) for the seeds and all entries that might gain enough.
 
     `examples` are the toxic texts with the entry, and `hits` how often each has it.
     """
@@ -120,8 +119,7 @@ def _rude_candidates(sample: DataFrame) -> pa.Table:
         .select("label", "example", F.explode(F.array("word", *stems)).alias("entry"))
         .where("entry != ''")
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
-    likely = (toxic >= _MIN_GAIN) & (toxic >= _MIN_PRECISION * (toxic + clean))
+    likely = F.col("toxic") - clean_cost * F.col("clean") >= _MIN_GAIN
     candidates = materialize(
         uses.groupBy("entry")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -129,7 +127,7 @@ def _rude_candidates(sample: DataFrame) -> pa.Table:
     )
     postings = (
         uses.where("label = 1")
-        .join(F.broadcast(candidates), "entry", "left_semi")
+        .join(candidates, "entry", "left_semi")
         .groupBy("entry", "example")
         .count()
         .groupBy("entry")
