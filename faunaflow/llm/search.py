@@ -11,6 +11,7 @@ the next wave, which prunes harder and keeps the hits to merge at a few times k
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from faunaflow.llm.texts import slices, whole_text
 from faunaflow.llm.wand import SEGMENT_SCHEMA, Bm25, Segment, ShardSearch
 from faunaflow.sources.scratch import materialize
 
-SEGMENT_BYTES = 12 << 20
+SEGMENT_BYTES = 16 << 20
 
 # Each text also counts this much towards a segment, which bounds its number of rows.
 _ROW_BYTES = 512
@@ -122,15 +123,16 @@ def _query_blocks(queries: DataFrame, segment_bytes: int) -> DataFrame:
 
 def _term_weights(blocks: DataFrame, index: Index) -> DataFrame:
     """(block, idf): the weight in the whole corpus of each of the block's terms, in their order."""
+    terms = F.split("terms", " ")
     frequencies = (
-        index.shards.select(F.inline(F.arrays_zip("terms", "counts")))
-        .groupBy(F.col("terms").alias("term"))
+        index.shards.select(F.inline(F.arrays_zip(terms.alias("term"), "counts")))
+        .groupBy("term")
         .agg(F.sum("counts").alias("docs"))
     )
     docs = F.coalesce("docs", F.lit(0))
     idf = F.log1p((index.doc_count - docs + 0.5) / (docs + 0.5)).alias("idf")
     return (
-        blocks.select("block", F.posexplode("terms").alias("place", "term"))
+        blocks.select("block", F.posexplode(terms).alias("place", "term"))
         .join(frequencies, "term", "left")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("place", idf)))["idf"].alias("idf"))
@@ -138,20 +140,25 @@ def _term_weights(blocks: DataFrame, index: Index) -> DataFrame:
 
 
 def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def stored(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        segment = Segment.of_texts(*pa.concat_batches(parts).columns)
-        return segment.as_row().append_column("term_count", pa.array([segment.lengths.sum()]))
+    """Texts gather for two segments at a time, so that a partition seldom ends in a tiny one."""
+
+    def stored(parts: list[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+        for half in batched(parts, -(-len(parts) // (1 + (size > segment_bytes)))):
+            segment = Segment.of_texts(*pa.concat_batches(half).columns)
+            row = segment.as_row().append_column("term_count", pa.array([segment.lengths.sum()]))
+            del segment
+            yield row
 
     waiting, size = [], 0
     for batch in batches:
         for rows in slices(batch["text"], segment_bytes // 16 + 1):
             waiting.append(batch[rows])
             size += waiting[-1].nbytes + _ROW_BYTES * waiting[-1].num_rows
-            if size >= segment_bytes:
-                yield stored(waiting)
+            if size >= 2 * segment_bytes:
+                yield from stored(waiting, size)
                 waiting, size = [], 0
     if waiting:
-        yield stored(waiting)
+        yield from stored(waiting, size)
 
 
 def _search_pairs(

@@ -9,7 +9,7 @@ documents, and a group of queries advances through them together, a stride of bl
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,15 @@ import pyarrow.compute as pc
 from faunaflow.llm.texts import ranges, run_starts, split_terms
 
 SEGMENT_SCHEMA = (
-    "ids array<bigint>, lengths binary, terms array<string>, counts array<int>, "
-    "docs binary, frequencies binary"
+    "ids array<bigint>, lengths binary, terms string, counts array<int>, docs binary, "
+    "frequencies binary"
 )
 
 _BLOCK, _STRIDE, _QUERY_GROUP = 16, 128, 256
+# Short lists are padded to rows of this many postings, which are fetched as a whole.
+_ROW = 8
 # A list is long if it is among the longest and has this share of the shard's documents.
-_LONG_LISTS, _LONG_SHARE = 1024, 0.06
+_LONG_LISTS, _LONG_SHARE = 1024, 0.08
 # Term scores are multiples of this, so that their sums are exact in any order and ties are true.
 SCORE_STEP = 2.0**-24
 
@@ -62,48 +64,49 @@ class Segment:
     @classmethod
     def from_row(cls, row: pa.StructScalar):
         """The segment that `as_row` stored."""
-        lengths, docs, frequencies = (
-            np.frombuffer(row[name].as_buffer(), "<i4")
-            for name in ("lengths", "docs", "frequencies")
-        )
-        counts = row["counts"].values.to_numpy()
-        return cls(row["ids"].values, lengths, row["terms"].values, counts, docs, frequencies)
+
+        def unpacked(name: str, size: int) -> np.ndarray:
+            data = row[name].as_buffer()
+            return np.frombuffer(data, f"<u{len(data) // size if size else 1}")
+
+        ids, counts = row["ids"].values, row["counts"].values.to_numpy()
+        terms = pc.split_pattern(row["terms"], " ").values[: len(counts)]
+        postings = (unpacked(name, counts.sum()) for name in ("docs", "frequencies"))
+        return cls(ids, unpacked("lengths", len(ids)), terms, counts, *postings)
 
     def as_row(self) -> pa.RecordBatch:
-        """One row of `SEGMENT_SCHEMA`."""
+        """One row of `SEGMENT_SCHEMA`, with blanks between the terms and numbers packed tight."""
 
         def listed(values: pa.Array | np.ndarray) -> pa.Array:
             return pa.ListArray.from_arrays([0, len(values)], values)
 
         def packed(numbers: np.ndarray) -> pa.Array:
-            return pa.array([numbers.astype("<i4").tobytes()])
+            narrowest = np.min_scalar_type(numbers.max(initial=0)).newbyteorder("<")
+            return pa.array([numbers.astype(narrowest).tobytes()])
 
         return pa.record_batch(
             {
                 "ids": listed(self.ids),
                 "lengths": packed(self.lengths),
-                "terms": listed(self.terms),
+                "terms": pc.binary_join(listed(self.terms), " "),
                 "counts": listed(self.counts.astype(np.int32)),
                 "docs": packed(self.docs),
                 "frequencies": packed(self.frequencies),
             }
         )
 
-    def postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the postings of some terms, and which of `terms` each belongs to."""
-        counts = self.counts[terms]
-        return ranges(self._starts[terms], counts), np.repeat(np.arange(len(terms)), counts)
+    def postings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and frequencies of the terms for which `chosen` is true."""
+        places = np.repeat(chosen, self.counts)
+        return self.docs[places], self.frequencies[places]
 
-    def terms_by_doc(self, terms: np.ndarray) -> list[np.ndarray]:
-        """For each document, which of `terms` it has."""
-        places, owners = self.postings(terms)
-        docs = self.docs[places]
-        ends = np.cumsum(np.bincount(docs, minlength=len(self.ids)))
-        return np.split(owners[np.argsort(docs, kind="stable")], ends[:-1])
-
-    @cached_property
-    def _starts(self) -> np.ndarray:
-        return np.cumsum(self.counts) - self.counts
+    def by_doc(self, numbers: np.ndarray) -> list[np.ndarray]:
+        """For each document, the `numbers` of its terms, leaving out the negative ones."""
+        chosen = numbers >= 0
+        docs, _ = self.postings(chosen)
+        values = np.repeat(numbers[chosen], self.counts[chosen])[np.argsort(docs, kind="stable")]
+        ends = np.cumsum(np.bincount(docs, minlength=len(self.ids))).tolist()
+        return [values[start:end] for start, end in pairwise([0, *ends])]
 
 
 @dataclass(frozen=True)
@@ -114,37 +117,47 @@ class Bm25:
     k1: float
     b: float
 
-    def impacts(self, shard: Segment, terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each posting of `terms`: which of them it is from, its document and its score."""
-        places, owners = shard.postings(terms)
-        docs, frequencies = shard.docs[places], shard.frequencies[places]
-        damping = self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length)
-        scores = idf[owners] * frequencies * (self.k1 + 1) / (frequencies + damping[docs])
-        return owners, docs, np.ceil(scores / SCORE_STEP) * SCORE_STEP
+    def impacts(self, shard: Segment, chosen: np.ndarray, idf: np.ndarray) -> tuple:
+        """The documents and scores of the terms for which `chosen` is true."""
+        docs, frequencies = shard.postings(chosen)
+        damping = self.k1 * (1 - self.b + shard.lengths * (self.b / self.mean_length))
+        most = np.repeat(idf[chosen] * (self.k1 + 1) / SCORE_STEP, shard.counts[chosen])
+        return docs, np.ceil(most * frequencies / (frequencies + damping[docs])) * SCORE_STEP
 
 
 class ShardSearch:
     """The search of one block of queries in one shard. `scored` counts the pairs not pruned."""
 
     def __init__(self, shard: Segment, queries: Segment, idf: np.ndarray, bm25: Bm25):
+        # Terms that the shard lacks point to a spare place after its last.
         in_shard = pc.index_in(queries.terms, shard.terms).fill_null(-1).to_numpy()
-        shared = np.flatnonzero(in_shard >= 0)
-        shared = shared[np.argsort(-shard.counts[in_shard[shared]], kind="stable")]
-        counts = shard.counts[in_shard[shared]]
-        long_lists = np.sum(counts[:_LONG_LISTS] >= max(_BLOCK, _LONG_SHARE * len(shard.ids)))
-        long, short = np.split(shared, [long_lists])
+        weights = np.zeros(len(shard.terms) + 1)
+        weights[in_shard] = idf
+        weights = weights[:-1]
+        longest = np.sort(shard.counts)[:-_LONG_LISTS].max(initial=0)
+        long = (weights > 0) & (shard.counts > max(longest, _BLOCK, _LONG_SHARE * len(shard.ids)))
+        short = (weights > 0) & ~long
 
         self._size = -(-len(shard.ids) // _STRIDE) * _STRIDE
-        lists, docs, scores = bm25.impacts(shard, in_shard[long], idf[long])
-        self._long_scores = np.zeros((self._size, len(long)))
-        self._long_scores[docs, lists] = scores
-        blocks = self._long_scores.reshape(self._size // _BLOCK, _BLOCK, len(long))
+        docs, scores = bm25.impacts(shard, long, weights)
+        self._long_scores = np.zeros((self._size, long.sum()))
+        self._long_scores[docs, np.repeat(np.arange(long.sum()), shard.counts[long])] = scores
+        blocks = self._long_scores.reshape(self._size // _BLOCK, _BLOCK, long.sum())
         self._block_maxima = blocks.max(axis=1)
 
-        _, self._short_docs, self._short_scores = bm25.impacts(shard, in_shard[short], idf[short])
-        self._short_counts = counts[long_lists:].astype(np.int64)
-        self._short_starts = np.cumsum(self._short_counts) - self._short_counts
-        self._long_terms, self._short_terms = map(queries.terms_by_doc, (long, short))
+        self._row_counts = -(-shard.counts[short].astype(np.intp) // _ROW)
+        self._first_rows = np.cumsum(self._row_counts) - self._row_counts
+        self._short_docs = np.zeros((self._row_counts.sum(), _ROW), shard.docs.dtype)
+        self._short_scores = np.zeros(self._short_docs.shape)
+        places = ranges(self._first_rows * _ROW, shard.counts[short])
+        docs, scores = bm25.impacts(shard, short, weights)
+        self._short_docs.put(places, docs)
+        self._short_scores.put(places, scores)
+
+        self._long_terms, self._short_terms = (
+            queries.by_doc(np.append(np.cumsum(lists) * lists - 1, -1)[in_shard])
+            for lists in (long, short)
+        )
         self._id_ranks = pc.rank(shard.ids, tiebreaker="first").to_numpy()
         self.scored = 0
 
@@ -160,8 +173,9 @@ class ShardSearch:
         for row, query in enumerate(group):
             asks[row, self._long_terms[query]] = 1
             terms = self._short_terms[query]
-            at = ranges(self._short_starts[terms], self._short_counts[terms])
-            scores[row] = np.bincount(self._short_docs[at], self._short_scores[at], self._size)
+            at = ranges(self._first_rows[terms], self._row_counts[terms])
+            docs, impacts = self._short_docs.take(at, axis=0), self._short_scores.take(at, axis=0)
+            scores[row] = np.bincount(docs.ravel(), impacts.ravel(), self._size)
         bounds = np.maximum.reduceat(scores, np.arange(0, self._size, _BLOCK), axis=1)
         if k <= bounds.shape[1]:
             # So many documents reach this score by their short lists alone.
