@@ -30,14 +30,15 @@ class FirstDeliveries(AppendingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_insert())
-            .withColumn("digest", F.unhex(F.sha2("json_data", 256)))
-            .withColumn("salt", F.pmod(F.hash("change_id"), _SALTS))
-            .dropDuplicates(["kind", "digest", "salt"])
-            .dropDuplicates(["kind", "digest"])
             .withColumn("record", parse_once("json_data"))
             .withColumn("id", integer_at("record", "id"))
             .where("id is not null")
             .select("kind", "json_data", "id", "change_id", "filename")
+            .withColumn("digest", F.unhex(F.sha2("json_data", 256)))
+            .withColumn("salt", F.pmod(F.hash("change_id"), _SALTS))
+            .dropDuplicates(["kind", "digest", "salt"])
+            .dropDuplicates(["kind", "digest"])
+            .drop("digest", "salt")
         )
 
 
