@@ -38,8 +38,8 @@ def _is_ip_address(match: re.Match) -> bool:
     return all(len(part) == 3 and part <= "255" for part in parts)
 
 
-def _is_card_number(match: re.Match) -> bool:
-    digits = [int(digit) for digit in reversed(_digits(match[0]))]
+def _is_card_number(text: str) -> bool:
+    digits = [int(digit) for digit in reversed(_digits(text))]
     luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 14 <= len(digits) <= 19 and luhn % 10 == 0
 
@@ -60,18 +60,24 @@ CERTAIN_PATTERNS = (
     Pattern(
         kind="ip", regex=r"(?<!\d)\d++(?:\.\d++){3}", accept=_is_ip_address, screen=r"\d\.\d+\.\d"
     ),
-    Pattern(kind="card", regex=r"\d(?:[ -]?\d){13,}", accept=_is_card_number),
+    Pattern(
+        kind="card", regex=r"\d(?:[ -]?\d){13,}", accept=lambda match: _is_card_number(match[0])
+    ),
     Pattern(
         kind="phone",
         regex=r"\+\d[ ().\d-]+\d",
         accept=lambda match: 10 <= len(_digits(match[0])) <= 15,
     ),
 )
-# Matches of these may or may not be.
+# Matches of these may or may not be. They include numbers that fail above by running into others.
 DOUBTFUL_PATTERNS = (
+    Pattern(kind="card_number", regex=r"\b(?:\d{14,19}|\d{4}(?:-\d{4}){3})\b"),
     Pattern(kind="iban", regex=r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b"),
     Pattern(kind="national_id", regex=r"\b\d{3}-\d\d-\d{4}\b"),
-    Pattern(kind="local_phone", regex=r"(?:\(\d{2,4}\) ?|\b\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}\b"),
+    Pattern(
+        kind="local_phone",
+        regex=r"(?:\+\d{1,3} )?(?:\(\d{2,4}\) ?|\b\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}\b",
+    ),
     Pattern(
         kind="birth_date",
         regex=rf"\b(?:\d{{4}}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|\d\d? {_MONTH} |{_MONTH} \d\d?, )"
@@ -119,12 +125,14 @@ STREET_TYPES = _words("""
 MAIL_PROVIDERS = _words("aol gmail gmx hotmail icloud outlook proton protonmail yahoo")
 
 # Words that tend to come shortly before each kind of personal data.
+_CARD_CUES = "amex card carte credit debit karte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone reach tel telefon telephone teléfono téléphone whatsapp"
 CUES = {
     "email": _words("contact correo courriel email mail write"),
     "ip": _words("address client connected ip login visitor"),
-    "card": _words("amex card carte credit debit karte mastercard tarjeta visa"),
+    "card": _words(_CARD_CUES),
     "phone": _words(_PHONE_CUES),
+    "card_number": _words(_CARD_CUES),
     "iban": _words("account bank compte cuenta iban konto pay transfer"),
     "national_id": _words("insurance security social ssn taxpayer"),
     "local_phone": _words(_PHONE_CUES),
@@ -172,9 +180,14 @@ LABELERS = (
     Labeler(
         "regex: dialling layout",
         ["local_phone"],
-        _laid_out_as(r"[(0].*|[2-9]\d\d([.-])\d{3}\1\d{4}", ABSTAIN),
+        _laid_out_as(r"[+(0].*|[2-9]\d\d([.-])\d{3}\1\d{4}", ABSTAIN),
+    ),
+    Labeler("regex: Luhn", ["card_number"], lambda c: FOR if _is_card_number(c.text) else AGAINST),
+    Labeler(
+        "regex: issuer prefix",
+        ["card", "card_number"],
+        _laid_out_as("(4|5[1-5]|3[47]|6011).*", ABSTAIN),
     ),
-    Labeler("regex: issuer prefix", ["card"], _laid_out_as("(4|5[1-5]|3[47]|6011).*", ABSTAIN)),
     Labeler("regex: monotonous", KINDS, _is_monotonous),
     Labeler("gazetteer: given name", ["name"], lambda c: _if_any(FOR, GIVEN_NAMES, c.words[:1])),
     Labeler("gazetteer: surname", ["name"], lambda c: _if_any(FOR, SURNAMES, c.words[1:])),
