@@ -18,8 +18,6 @@ def spark():
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
