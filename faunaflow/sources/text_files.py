@@ -48,13 +48,16 @@ def list_files(folder: Folder, known_units: DataFrame | None = None) -> DataFram
     A file's `unit` is its sealed folder, or else the file itself. Known folders are not entered.
     """
 
-    def unknown(rows: DataFrame) -> DataFrame:
-        return rows if known_units is None else rows.join(known_units, "unit", "left_anti")
+    def unknown(rows: DataFrame, path: str) -> DataFrame:
+        if known_units is None:
+            return rows
+        return rows.join(known_units.select(F.col("unit").alias(path)), path, "left_anti")
 
     uri = folder.create().uri
     entries = folder.spark.range(0, 1, 1, 1).mapInArrow(partial(_list_kinds, uri), "unit string")
-    spread = unknown(entries).repartition("unit")
-    return unknown(spread.mapInArrow(partial(_list_entries, uri), _LISTING))
+    spread = unknown(entries, "unit").repartition("unit")
+    # A file that was found before its folder was sealed is known by its own location.
+    return unknown(spread.mapInArrow(partial(_list_entries, uri), _LISTING), "location")
 
 
 def with_file_text(files: DataFrame, folder: Folder) -> DataFrame:

@@ -42,6 +42,7 @@ def test_a_sealed_load_is_listed_once_and_an_empty_file_is_quarantined(spark, fo
     # This file would be found if the sealed folder were listed again.
     put(inbox.landing, "move/one/processed_move_3.json", {"id": 3})
     put(inbox.landing, "move/loose/processed_move_4.json", {"id": 4})
+    put(inbox.landing, "move/loose/_SEALED")
     inbox.load(staging)
 
     staged = staging.records.read().orderBy("change_id").select("filename").collect()
