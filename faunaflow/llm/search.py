@@ -5,7 +5,7 @@ searches them with block-max WAND (`wand`), so postings are never shuffled. All
 document frequencies and the mean length of the whole corpus, so merging the shards' best is exact.
 
 The shards are searched in waves of growing size. A query's k-th best score so far is its floor in
-the next wave, which prunes harder and keeps the hits to merge at a few times k per wave.
+the next wave, which prunes harder and keeps the hits to merge at about k per query and wave.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,11 @@ from faunaflow.llm.texts import slices, whole_text
 from faunaflow.llm.wand import SEGMENT_SCHEMA, Bm25, Segment, ShardSearch
 from faunaflow.sources.scratch import materialize
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 32 << 20
 
 # Each text also counts this much towards a segment, which bounds its number of rows.
 _ROW_BYTES = 512
-_FIRST_WAVE, _WAVE_GROWTH = 4, 8
+_FIRST_WAVE, _WAVE_GROWTH = 4, 2
 _HITS = "block bigint, place int, query_id bigint, doc_id bigint, score double"
 
 
@@ -88,9 +88,10 @@ def search(
         )
         asking = materialize(blocks.join(weights, "block").join(floors, "block", "left"))
         wave = index.shards.where(F.col("part").between(first, end - 1))
+        # Every block of queries meets every shard. With the hint, neither is broadcast or shuffled.
         hits = (
             wave.select(_segment().alias("shard"))
-            .join(asking.hint("shuffle_replicate_nl"))
+            .crossJoin(asking.hint("shuffle_replicate_nl"))
             .select("shard", _segment().alias("queries"), "block", "idf", "floors")
             .mapInArrow(partial(_search_pairs, bm25, k), _HITS)
         )

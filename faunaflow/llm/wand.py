@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from faunaflow.llm.texts import ranges, run_starts, split_terms
+from faunaflow.llm.texts import ranges, slices, split_terms
 
 SEGMENT_SCHEMA = (
     "ids array<bigint>, lengths binary, terms string, counts array<int>, docs binary, "
@@ -45,21 +45,18 @@ class Segment:
     @classmethod
     def of_texts(cls, ids: pa.Array, texts: pa.Array):
         """Texts are numbered by their commonest term and their length, which tightens blocks."""
-        words, rows = split_terms(texts)
-        encoded = words.dictionary_encode()
-        terms, lengths = encoded.indices.to_numpy(), np.bincount(rows, minlength=len(texts))
-        commonest = np.zeros(len(texts), np.int64)
-        np.maximum.at(commonest, rows, np.bincount(terms)[terms])
-        order = np.lexsort((-lengths, -commonest))
-
-        cells = np.argsort(order)[rows]
-        del words, rows
-        cells += terms * np.int64(len(texts))
-        cells.sort()
-        firsts = run_starts(cells)
-        terms, docs = np.divmod(cells[firsts], len(texts))
-        postings = np.bincount(terms), docs, np.diff(firsts, append=len(cells))
-        return cls(ids.take(order), lengths[order], encoded.dictionary, *postings)
+        counted = (_count_terms(texts[rows], rows.start) for rows in slices(texts))
+        terms, docs, frequencies = zip(*counted)
+        encoded = pa.chunked_array(terms).unify_dictionaries().combine_chunks()
+        terms, docs = encoded.indices.to_numpy(), np.concatenate(docs)
+        counts, frequencies = np.bincount(terms).astype(np.int32), np.concatenate(frequencies)
+
+        lengths, commonest = np.zeros((2, len(texts)), np.int32)
+        np.add.at(lengths, docs, frequencies)
+        np.maximum.at(commonest, docs, counts[terms])
+        order, by_term = np.lexsort((-lengths, -commonest)), np.argsort(terms)
+        postings = np.argsort(order).astype(np.int32)[docs[by_term]], frequencies[by_term]
+        return cls(ids.take(order), lengths[order], encoded.dictionary, counts, *postings)
 
     @classmethod
     def from_row(cls, row: pa.StructScalar):
@@ -109,6 +106,15 @@ class Segment:
         return [values[start:end] for start, end in pairwise([0, *ends])]
 
 
+def _count_terms(texts: pa.Array, first_doc: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The term, document and frequency of each posting, the terms dictionary-encoded."""
+    words, rows = split_terms(texts)
+    encoded = words.dictionary_encode()
+    cells, frequencies = np.unique(rows << 32 | encoded.indices.to_numpy(), return_counts=True)
+    terms = pa.DictionaryArray.from_arrays(cells.astype(np.int32), encoded.dictionary)
+    return terms, (first_doc + (cells >> 32)).astype(np.int32), frequencies.astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Bm25:
     """The parameters of BM25, with the mean length of all documents in all shards."""
@@ -121,8 +127,9 @@ class Bm25:
         """The documents and scores of the terms for which `chosen` is true."""
         docs, frequencies = shard.postings(chosen)
         damping = self.k1 * (1 - self.b + shard.lengths * (self.b / self.mean_length))
-        most = np.repeat(idf[chosen] * (self.k1 + 1) / SCORE_STEP, shard.counts[chosen])
-        return docs, np.ceil(most * frequencies / (frequencies + damping[docs])) * SCORE_STEP
+        steps = frequencies / (damping[docs] + frequencies)
+        steps *= np.repeat(idf[chosen] * (self.k1 + 1) / SCORE_STEP, shard.counts[chosen])
+        return docs, np.ceil(steps, out=steps) * SCORE_STEP
 
 
 class ShardSearch:
