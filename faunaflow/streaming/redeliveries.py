@@ -1,5 +1,9 @@
 """Passing each staged record on only once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +15,13 @@ from faunaflow.sources.scratch import work_folder
 from faunaflow.streaming.jobs import AppendingJob
 from faunaflow.streaming.replay import replay_table
 
-_SALTS = 256
-
 
 class FirstDeliveries(AppendingJob):
     """Appends an inserted record unless one of its kind and exact text has come before.
 
     A redelivery may come at any time, so there is no watermark. The state holds SHA-256 digests,
-    not texts. Copies are dropped under a salt first, so that a record which is staged again and
-    again does not send them all to one task.
+    not texts. Spark shuffles every copy to that state, so each batch of rows is thinned first, and
+    a record that is staged again and again crowds no task.
     """
 
     def __init__(self, folder: Folder):
@@ -28,18 +30,21 @@ class FirstDeliveries(AppendingJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
+        delivery = F.concat(F.unhex(F.sha2("json_data", 256)), F.col("kind").cast("binary"))
+        inserts = (
             stream.where(is_insert())
             .withColumn("record", parse_once("json_data"))
             .withColumn("id", integer_at("record", "id"))
             .where("id is not null")
-            .select("kind", "json_data", "id", "change_id", "filename")
-            .withColumn("digest", F.unhex(F.sha2("json_data", 256)))
-            .withColumn("salt", F.pmod(F.hash("change_id"), _SALTS))
-            .dropDuplicates(["kind", "digest", "salt"])
-            .dropDuplicates(["kind", "digest"])
-            .drop("digest", "salt")
+            .select("kind", "json_data", "id", "change_id", "filename", delivery.alias("delivery"))
         )
+        thinned = inserts.mapInArrow(_first_in_each_batch, inserts.schema)
+        return thinned.dropDuplicates(["delivery"]).drop("delivery")
+
+
+def _first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["delivery"].unique(), batch["delivery"]))
 
 
 @job

@@ -24,7 +24,7 @@ from faunaflow.streaming.frequent_moves import FrequentMoves, stream_frequent_mo
 from faunaflow.streaming.jobs import IncrementalJob, drain
 from faunaflow.streaming.live_marts import CurrentRatings, TypeCounts
 from faunaflow.streaming.monitors import CatalogCountChanges, FetchOutages, LoadWindows
-from faunaflow.streaming.redeliveries import stream_drop_redeliveries
+from faunaflow.streaming.redeliveries import FirstDeliveries, stream_drop_redeliveries
 from faunaflow.streaming.warehouse import WarehouseLoad, warehouse_load, warehouse_load_to_marts
 from tests.made_up import AUDIT, at, change, creature, landing_file, page, response, write_rows
 from tests.support import assert_matches_twin, duck, rows_of, stopping_at
@@ -289,6 +289,18 @@ def test_each_delivery_passes_once_across_a_restart(spark, unruly_dir):
     assert [row[:2] for row in passed] == sorted({row[:2] for row in allowed})
 
 
+def test_a_much_repeated_record_reaches_one_state_once(spark, folder, tables):
+    changes = [change(number, "creature", creature(1)) for number in range(500)]
+    data = tables(staged_changes=[*changes, change(500, "move", creature(1))])
+    reader = spark.readStream.schema(SCHEMAS["staged_changes"])
+    deliveries = FirstDeliveries(folder)
+    query = deliveries.start(reader.parquet(f"{data}/staged_changes.*"), interval=None)
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    assert rows_of(deliveries.read(), "kind", "id") == [("creature", 1), ("move", 1)]
+
+
 def test_the_summary_of_frequent_moves_stays_small_and_within_its_bound(folder, deliver):
     tracker, generator, truth = FrequentMoves(folder, counters=19), random.Random(3), Counter()
     for number, favourite in enumerate(["early", "steady", "late"]):
