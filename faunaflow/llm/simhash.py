@@ -84,11 +84,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, the first, of each of the `near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = docs.select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
-        F.struct("*").alias("row"),
-    )
+    firsts = groups.where("is_first").select(_row_key(F.col("text_hash")))
+    rows = docs.select(_row_key(F.xxhash64("text")), F.struct("*").alias("row"))
     # Spark applies this limit before the shuffle too, so a much repeated row crowds no task.
     repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     single = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
@@ -130,6 +127,11 @@ def close_fingerprints(
     )
 
 
+def _row_key(text_hash: Column) -> Column:
+    """A string, as Spark casts a struct before joining on it and would shuffle the texts again."""
+    return F.concat_ws(" ", text_hash, "doc_id").alias("key")
+
+
 def _add_each_block(blocks: int, mask: int) -> list[int]:
     """`mask` widened by each of the `blocks` blocks into which the bits outside it are cut."""
     bits = np.left_shift(1, np.arange(64, dtype=np.int64))

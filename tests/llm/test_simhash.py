@@ -1,6 +1,7 @@
 """SimHash fingerprints and their groups, against brute force."""
 
 import random
+import re
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -73,3 +74,9 @@ def test_exactly_one_row_of_each_odd_group_stays(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert [id for (id,) in rows_of(kept, "doc_id")] == [-7, 1, 4, 5, 5, 8, 2**63 - 1, None]
     assert simhash.drop_near_duplicates(no_docs).collect() == []
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(odd_docs, as_at_scale, capsys):
+    simhash.drop_near_duplicates(odd_docs).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
