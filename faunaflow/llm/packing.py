@@ -4,7 +4,10 @@ Each source is a queue of tokens. In every round a queue is credited its share o
 sends as many whole packets as its credit covers; the rest, its deficit, carries over (Shreedhar
 and Varghese, 1996). What the rounds send is cut into windows, so only the last one has room left.
 
-After r rounds a queue has sent min(its length, floor(r * quantum) packets). This closed form
+Every queue starts with half a packet of credit, the mean deficit. Otherwise the first round would
+fall short of its window, and the first queue would get a second turn there.
+
+After r rounds a queue has sent min(its length, floor(r * quantum + 1/2) packets). This closed form
 gives every task the exact deficits at any round, so all partitions continue one schedule without
 waiting for each other, and a source of any size is spread over them.
 """
@@ -31,6 +34,7 @@ PACKET = 4
 
 # Credit is counted in these fractions of a packet, so that the schedule is exact.
 _CREDITS = 1 << 16
+_FIRST_CREDIT = _CREDITS // 2
 _ID = np.dtype("<u4")
 _TOKENS = "doc_id bigint, source string, doc_tokens bigint, in_slice bigint, ids binary"
 _PIECES = (
@@ -127,7 +131,7 @@ class Schedule:
 
     def round_of(self, queues: np.ndarray, packets: np.ndarray) -> np.ndarray:
         """The round, from 1, in which a queue's credit first covers its packet of this number."""
-        return -(-(packets + 1) * _CREDITS // np.take(self.quanta, queues))
+        return -((_FIRST_CREDIT - (packets + 1) * _CREDITS) // np.take(self.quanta, queues))
 
     def sent_by_others(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """The tokens that all other queues have sent when a queue's turn comes in a round."""
@@ -135,7 +139,7 @@ class Schedule:
         for other, (length, quantum) in enumerate(zip(self.lengths, self.quanta)):
             last_round = self.round_of(other, length // self.packet)
             turns = np.minimum(rounds - (other > queues), last_round) * (other != queues)
-            total += np.minimum(turns * quantum // _CREDITS * self.packet, length)
+            total += np.minimum((_FIRST_CREDIT + turns * quantum) // _CREDITS * self.packet, length)
         return total
 
 

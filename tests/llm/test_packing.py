@@ -31,7 +31,8 @@ def encoder():
 
 def served_sources(schedule: Schedule) -> list:
     """The source of each token of the stream."""
-    left, deficits, stream = list(schedule.lengths), [0] * len(schedule.lengths), []
+    left, stream = list(schedule.lengths), []
+    deficits = [packing._CREDITS // 2] * len(left)
     while any(left):
         for queue, source in enumerate(schedule.sources):
             deficits[queue] += schedule.quanta[queue]
