@@ -1,11 +1,20 @@
-"""Suggesting further items for baskets, from the items that occur together."""
+"""Suggesting further items for baskets, from the items that occur together.
 
-from pyspark.sql import DataFrame, Window
+The scores are the product of two sparse matrices, baskets by items and items by items. Baskets are
+dealt into blocks and candidates into tiles. A task has all similarities between the items of one
+block and one tile, so its sums are complete, and only the best of each basket have to leave it.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faunaflow.operators.itemsets import item_counts, pair_counts
 from faunaflow.operators.joins import look_up
-from faunaflow.operators.ordering import chunk_number, number_rows
 from faunaflow.operators.ranking import top_per_group
 from faunaflow.sources.scratch import materialize
 
@@ -13,56 +22,93 @@ from faunaflow.sources.scratch import materialize
 _SHRINKAGE = 5
 # Similarities are whole multiples of one over this, so that their sums are exact.
 _SCALE = 1e9
-_ITEMS_PER_PAGE = 8
+# These size the tasks and have no effect on the result.
+_ITEMS_PER_BLOCK, _ITEMS_PER_TILE = 32_768, 1_024
 
 
 def recommend(baskets: DataFrame, count: int) -> DataFrame:
     """(id, position, item, score): for each (id, items), `count` items of other baskets.
 
-    This is item-based top-N recommendation (Deshpande and Karypis, 2004). Every item of a basket
-    nominates its most similar items, as many as it takes to be sure of `count` outside the basket.
-    An item's score sums the cosine similarities of its nominations; ties go to the smaller item.
-    Items without one score 0, so a basket gets fewer than `count` only if no item is left.
+    This is item-based top-N recommendation (Deshpande and Karypis, 2004). An item's score sums
+    its cosine similarities to all items of the basket; ties go to the smaller item. Items that
+    never met any of them score 0, so a basket gets fewer than `count` only if no item is left.
     """
-    baskets = materialize(baskets)
-    pages = F.sequence(F.lit(1), chunk_number(F.size("items") + count, _ITEMS_PER_PAGE))
-    wanted = (
-        baskets.repartition("id")
-        .withColumn("page", F.explode(pages))
-        .withColumn("nominator", F.explode(F.array_append("items", None)))
-    )
+    baskets = materialize(baskets.select("id", "items")).where("items is not null")
+    counts = materialize(item_counts(baskets, "items"))
+    distinct, held = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    blocks, tiles = held // _ITEMS_PER_BLOCK + 1, distinct // _ITEMS_PER_TILE + 1
+
+    dealt = baskets.withColumn("block", _deal("id", blocks))
+    wanted = baskets.select(
+        _deal("id", blocks).alias("block"),
+        F.explode(F.array_append("items", None)).alias("nominator"),
+    ).distinct()
+    nominees = look_up(wanted, _nominees(baskets, counts, tiles), ["nominator"], "inner")
+    scored = StructType([baskets.schema["id"], counts.schema["item"]]).add("score", "double")
     scores = (
-        look_up(wanted, _nominee_pages(baskets), ["nominator", "page"], "inner")
-        .select("id", "items", F.inline("nominees"))
-        .where("not array_contains(items, item)")
-        .groupBy("id", "item")
-        .agg((F.sum("similarity") / _SCALE).alias("score"))
+        dealt.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .groupBy("block", "tile")
+        .cogroup(nominees.groupBy("block", "tile"))
+        .applyInArrow(partial(_best_of_tile, count), scored)
     )
     best = top_per_group(scores, ["id"], "score", "item", count)
     return best.select("id", "position", "item", "score")
 
 
-def _nominee_pages(baskets: DataFrame) -> DataFrame:
-    """(nominator, page, nominees): all items that share a basket with one, most similar first.
+def _deal(column: str, parts: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(parts))
+
 
-    The null nominator, which every basket consults, lists all items in order with similarity 0.
+def _nominees(baskets: DataFrame, counts: DataFrame, tiles: int) -> DataFrame:
+    """(nominator, tile, nominees, similarities): all items that share a basket with one.
+
+    The null nominator, which every block consults, lists all items with similarity 0.
     """
-    counts = materialize(item_counts(baskets, "items"))
     norms = F.sqrt(F.col("count_a") + _SHRINKAGE) * F.sqrt(F.col("count_b") + _SHRINKAGE)
-    by_similarity = Window.partitionBy("nominator").orderBy(F.desc("similarity"), "item")
     neighbours = (
         pair_counts(baskets, "items")
         .join(counts.toDF("item_a", "count_a"), "item_a")
         .join(counts.toDF("item_b", "count_b"), "item_b")
         .select(
             F.expr("stack(2, item_a, item_b, item_b, item_a) as (nominator, item)"),
-            F.ceil(_SCALE * F.col("count") / norms).alias("similarity"),
+            F.ceil(_SCALE * F.col("count") / norms).cast("int").alias("similarity"),
         )
-        .withColumn("row_number", F.row_number().over(by_similarity))
     )
-    strangers = number_rows(counts, ["item"]).selectExpr("null", "item", "0", "row_number")
     return materialize(
-        neighbours.union(strangers)
-        .groupBy("nominator", chunk_number(F.col("row_number"), _ITEMS_PER_PAGE).alias("page"))
-        .agg(F.collect_list(F.struct("item", "similarity")).alias("nominees"))
+        neighbours.union(counts.selectExpr("null", "item", "0"))
+        .groupBy("nominator", _deal("item", tiles).alias("tile"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "similarity"))).alias("met"))
+        .selectExpr("nominator", "tile", "met.item as nominees", "met.similarity as similarities")
+    )
+
+
+def _best_of_tile(count: int, baskets: pa.Table, nominees: pa.Table) -> pa.Table:
+    """(id, item, score): for each basket, the `count` best items of a tile that it lacks."""
+    rows = {
+        nominator.as_py(): (items.values.to_numpy(), similarities.values.to_numpy())
+        for nominator, items, similarities in zip(
+            nominees["nominator"], nominees["nominees"], nominees["similarities"]
+        )
+    }
+    candidates = rows[None][0] if rows else np.empty(0, np.int64)
+    rows = {item: (candidates.searchsorted(met), values) for item, (met, values) in rows.items()}
+    places = {item: place for place, item in enumerate(candidates.tolist())}
+    ids, items, scores = [], [], []
+    for basket_id, held in zip(baskets["id"].to_pylist(), baskets["items"].to_pylist()):
+        sums = np.zeros(len(candidates), np.int64)
+        for at, similarities in (rows[item] for item in held if item in rows):
+            sums[at] += similarities
+        sums[[places[item] for item in held if item in places]] = -1
+        lowest = np.partition(sums, -count)[-count] if 0 < count < len(sums) else 0
+        best = np.flatnonzero(sums >= max(lowest, 0))
+        best = best[np.argsort(-sums[best], kind="stable")[:count]]
+        ids += [basket_id] * len(best)
+        items += candidates[best].tolist()
+        scores += (sums[best] / _SCALE).tolist()
+    return pa.table(
+        {
+            "id": pa.array(ids, baskets["id"].type),
+            "item": pa.array(items, baskets["items"].type.value_type),
+            "score": pa.array(scores, pa.float64()),
+        }
     )

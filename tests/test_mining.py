@@ -1,6 +1,7 @@
 """Searches, sketches and models, against brute force or on held-out creatures."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from faunaflow.operators import itemsets
+from faunaflow.operators import itemsets, recommendation
 from faunaflow.operators.recommendation import recommend
 from faunaflow.plans.analysis import move_models, moves, ratings, stat_profiles
 from faunaflow.sql_twins import twin_sql
@@ -274,6 +275,28 @@ def test_unrelated_items_fill_short_lists(spark):
     assert lists == {1: [4, 5, 6], 2: [5, 6], 3: [2, 3, 4], 4: [1, 2, 3]}
 
 
+@pytest.mark.parametrize("task_size", [None, 25])
+def test_suggestions_are_those_of_the_sum_over_all_similarities(spark, monkeypatch, task_size):
+    if task_size:
+        monkeypatch.setattr(recommendation, "_ITEMS_PER_BLOCK", 10 * task_size)
+        monkeypatch.setattr(recommendation, "_ITEMS_PER_TILE", task_size)
+    draw = random.Random(3)
+    baskets = [(id, sorted(draw.sample(range(80), id % 8))) for id in range(300)]
+    counts = Counter(item for _, items in baskets for item in items)
+    pairs = Counter(pair for _, items in baskets for pair in itertools.permutations(items, 2))
+
+    def similarity(a: int, b: int) -> int:
+        return math.ceil(1e9 * pairs[a, b] / (math.sqrt(counts[a] + 5) * math.sqrt(counts[b] + 5)))
+
+    expected = []
+    for id, items in baskets:
+        sums = {b: sum(similarity(a, b) for a in items) for b in counts if b not in items}
+        best = sorted(sums, key=lambda item: (-sums[item], item))[:10]
+        expected += [(id, n, item, sums[item] / 1e9) for n, item in enumerate(best, 1)]
+    frame = spark.createDataFrame(baskets, "id bigint, items array<bigint>")
+    assert sorted(recommend(frame, count=10).collect()) == expected
+
+
 def test_two_rare_moves_among_thousands_suggest_each_other(spark, tables):
     common = [(id, id // 3) for id in range(3 * 5_200)]
     rare = [(-1, 9_001), (-1, 9_002), (-2, 9_001), (-3, 9_002)]
