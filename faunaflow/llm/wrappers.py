@@ -5,18 +5,21 @@ Pages of a host are aligned, one after the other, with a growing template by sim
 What varies is content, and the article is the part of the tree that holds most of it. Menus,
 adverts and comments vary too, so slots that are marked as such, or are all links, do not count.
 
-Spark deals the pages of each host into cohorts of bounded size. A task induces a cohort's wrapper
-from all its pages and applies it at once, so every page is parsed once and a huge host is spread.
+Spark deals the pages of each host into cohorts of bounded size, so that a huge host is spread. A
+first pass aligns each cohort and reports which articles have which text in which slot. These are
+counted over the whole host, where copies of an article count once. A second pass hands the host's
+template to each of its cohorts and cuts out the articles.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from faunaflow.llm.dom import HEADINGS, Node, parse_page
 from faunaflow.llm.texts import whole_text
@@ -38,12 +41,14 @@ _FURNITURE_HINTS = _COMMENT_HINTS | set(
 _LAYOUT_TAGS = {"center", "div", "form", "main", "section", "table", "tbody", "td", "tr"}
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
-# A text is template if this many pages, and this share of those with its parent, have it.
-_TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.9
+# A text is template if this many articles, and this share of those with its box, have it.
+_TEMPLATE_ARTICLES, _TEMPLATE_SHARE = 3, 0.9
 _MAIN_SHARE, _LINK_SHARE, _COPY_SHARE = 0.6, 0.8, 0.6
 # Further children of a slot are taken as repeats, which bounds the cost of matching.
 _MAX_CHILDREN = 48
-_EXTRACTED = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+_SIGHTED = pa.schema({"host": pa.string()} | dict.fromkeys(("box", "entry", "article"), pa.int64()))
+# The entry that stands for a box itself, beside those for its texts.
+_PRESENT = 0
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -63,21 +68,58 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     )
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
     large_hosts = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    return (
-        look_up(rows, materialize(large_hosts), ["host"])
-        .select(*rows.columns, cohort.alias("cohort"))
+    large_hosts, cohorts = materialize(large_hosts), F.coalesce("cohorts", F.lit(1))
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), cohorts)
+
+    def dealt() -> DataFrame:
+        """Both passes get the same plan, so Spark shuffles the pages once."""
+        sized = look_up(rows, large_hosts, ["host"])
+        return sized.select(*rows.columns, cohort.alias("cohort")).repartition("host", "cohort")
+
+    sightings = (
+        dealt()
         .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, "page_id bigint, url string, text string")
+        .applyInArrow(_sight_cohort, "host string, box bigint, entry bigint, article bigint")
+    )
+    templates = look_up(_host_templates(sightings), large_hosts, ["host"]).select(
+        "host", "box", "entry", F.explode(F.sequence(F.lit(0), cohorts - 1)).alias("cohort")
+    )
+    # Equal rows share a cohort, which is loaded at once, so they travel as one row and a count.
+    folded = dealt().groupBy("host", "cohort", "page_id", "url", "html").count()
+    return (
+        folded.groupBy("host", "cohort")
+        .cogroup(templates.groupBy("host", "cohort"))
+        .applyInArrow(_extract_cohort, "page_id bigint, url string, count bigint, text string")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        .select("page_id", "url", "text")
     )
 
 
 def main_texts(pages: Sequence[str]) -> dict[str, str]:
     """The main text of each of some pages of one host."""
-    # Starting from the smallest page keeps the template small, and the result free of row order.
-    trees = {html: parse_page(html) for html in sorted(set(pages), key=lambda h: (len(h), h))}
-    wrapper = _Wrapper(list(trees.values()))
-    return {html: "\n\n".join(wrapper.article(tree)) for html, tree in trees.items()}
+    wrapper = _Wrapper(_parse(pages))
+    articles = Counter((box, entry) for box, entry, _ in wrapper.sightings())
+    return wrapper.texts(
+        {
+            (box, entry)
+            for (box, entry), count in articles.items()
+            if count >= max(_TEMPLATE_ARTICLES, _TEMPLATE_SHARE * articles[box, _PRESENT])
+        }
+    )
+
+
+def _host_templates(sightings: DataFrame) -> DataFrame:
+    """(host, box, entry) for what is template, by the rule of `main_texts` on a whole host."""
+    present = F.when(F.col("entry") == _PRESENT, F.col("articles"))
+    with_box = F.max(present).over(Window.partitionBy("host", "box"))
+    return (
+        sightings.groupBy("host", "box", "entry")
+        .agg(F.count_distinct("article").alias("articles"))
+        .where(F.col("articles") >= _TEMPLATE_ARTICLES)
+        .withColumn("with_box", with_box)
+        .where(F.col("articles") >= _TEMPLATE_SHARE * F.col("with_box"))
+        .select("host", "box", "entry")
+    )
 
 
 @dataclass(eq=False)
@@ -87,7 +129,6 @@ class Slot:
     label: str
     children: list["Slot"] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
-    pages: int = 0
     varying: int = 0
     constant: int = 0
 
@@ -118,31 +159,88 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, tuple]:
 class _Wrapper:
     """The template of some pages, and the slot and the amount of content of each of their nodes."""
 
-    def __init__(self, trees: list[Node]):
+    def __init__(self, trees: dict[str, Node]):
+        self._trees = trees
         self._slots: dict[Node, Slot] = {}
         self._content: dict[Node, int] = {}
-        self._template: set[Node] = set()
+        self._template: set[tuple[Slot, str]] = set()
+        self._compared: set[Node] = set()
         root = Slot("body")
-        for tree in trees:
+        for tree in trees.values():
             self._merge(root, tree, match_trees(root, tree)[1])
             filled = {(self._slots[node], node.text) for node in tree.walk()}
             for slot, text in filled:
                 if text:
                     slot.texts[text] += 1
-            for slot in {slot for slot, _ in filled}:
-                slot.pages += 1
-        for tree in trees:
-            self._weigh(tree, root.pages, _length(tree))
 
-    def article(self, tree: Node) -> list[str]:
+    def sightings(self) -> set[tuple[int, int, int]]:
+        """The hashes (box, entry, article) of the texts of all pages, and of their boxes."""
+        found = set()
+        for html, tree in self._trees.items():
+            alone = _Wrapper({html: tree})
+            article = alone._fingerprint(tree)
+            for _, box, entry in self._entries(tree, alone._content):
+                found.update([(box, entry, article), (box, _PRESENT, article)])
+        return found
+
+    def texts(self, template: Container[tuple[int, int]]) -> dict[str, str]:
+        """The main text of each page, given the (box, entry) that are template on its host."""
+        lengths = {tree: _length(tree) for tree in self._trees.values()}
+        for tree, length in lengths.items():
+            for leaf, box, entry in self._entries(tree, set(_outside_furniture(tree, length))):
+                if (box, entry) in template:
+                    self._template.add((self._slots[leaf], leaf.text))
+                if (box, _PRESENT) in template:
+                    self._compared.add(leaf)
+        for tree, length in lengths.items():
+            self._weigh(tree, length)
+        return {html: "\n\n".join(self._article(tree)) for html, tree in self._trees.items()}
+
+    def _entries(self, tree: Node, wanted: Container[Node]) -> Iterator[tuple[Node, int, int]]:
+        """(leaf, box, entry) for the wanted leaves and the top headings of a page.
+
+        A box is named by the labels on the way to it, each with its rank among equal siblings. The
+        ranks in the template hold where some pages lack a box, and those in the page hold where
+        cohorts have different templates. A leaf is listed under both names.
+        """
+        waiting = [(tree, _hash(tree.label), _hash(tree.label))]
+        while waiting:
+            parent, in_template, in_page = waiting.pop()
+            slot_ranks = _ranks(self._slots[parent].children)
+            for node, rank in _ranks(parent.children).items():
+                if node not in wanted and not _holds(node, {"h1"}):
+                    continue
+                if node.text:
+                    entry = _hash(f"{node.label} {node.text}")
+                    yield from ((node, box, entry) for box in {in_template, in_page})
+                else:
+                    slot = _hash(f"{node.label} {slot_ranks.get(self._slots[node])}", in_template)
+                    waiting.append((node, slot, _hash(f"{node.label} {rank}", in_page)))
+
+    def _fingerprint(self, tree: Node) -> int:
+        """A hash that the copies of an article share, from a wrapper of just this page."""
+        self._weigh(tree, _length(tree))
+        region = self._main_region(tree)
+        leaves, inside = self._leaves(tree), self._leaves(region)
+        headlines = [node for node in leaves if node.tag == "h1"]
+        if region.tag == "article" or (headlines and headlines[-1] in inside):
+            leaves = inside
+        return _hash("\n".join(node.text for node in leaves))
+
+    def _leaves(self, region: Node) -> list[Node]:
+        return [node for node in region.walk() if node.text and node in self._content]
+
+    def _is_template(self, node: Node) -> bool:
+        return (self._slots[node], node.text) in self._template
+
+    def _article(self, tree: Node) -> list[str]:
         """The blocks of a page's article, with its headline if that stands before the rest."""
         region = self._main_region(tree)
         slot = self._slots[region]
         # Where most of the article is constant, the pages are copies and it is no template.
         copies = slot.constant > _COPY_SHARE * (slot.constant + slot.varying)
         keep_all = copies and (region.tag == "article" or not slot.varying)
-        leaves = [node for node in region.walk() if node.text and node in self._content]
-        leaves = [node for node in leaves if keep_all or node not in self._template]
+        leaves = [node for node in self._leaves(region) if keep_all or not self._is_template(node)]
         if leaves and all(node.tag != "h1" for node in leaves):
             leaves = self._headlines(tree, region, before=leaves[0])[-1:] + leaves
         return [node.text for node in leaves]
@@ -166,17 +264,16 @@ class _Wrapper:
                 own = repeatable[child.label] = Slot(child.label)
             self._merge(own, child, match_trees(own, child)[1] if below is None else below)
 
-    def _weigh(self, node: Node, parent_pages: int, page_length: int) -> tuple[int, int]:
+    def _weigh(self, node: Node, page_length: int) -> tuple[int, int]:
         """The varying and the constant characters below a node. Furniture gets no entry."""
         if _is_furniture(node, page_length):
             return 0, 0
         slot = self._slots[node]
         varying, constant = len(node.text), 0
-        if slot.texts[node.text] >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * parent_pages):
-            self._template.add(node)
+        if self._is_template(node):
             varying, constant = constant, varying
         for child in node.children:
-            below = self._weigh(child, slot.pages, page_length)
+            below = self._weigh(child, page_length)
             varying, constant = varying + below[0], constant + below[1]
         self._content[node] = varying
         slot.varying += varying
@@ -200,7 +297,9 @@ class _Wrapper:
         if not children:
             return None
         best = max(children, key=lambda child: self._slots[child].varying)
-        dominates = self._slots[best].varying >= _MAIN_SHARE * self._slots[node].varying
+        # Slots that only pages of another layout fill are no rivals.
+        rivals = {self._slots[child] for child in node.children}
+        dominates = self._slots[best].varying >= _MAIN_SHARE * sum(slot.varying for slot in rivals)
         continued = any(
             other.tag in _PROSE_TAGS - {"h1"}
             or self._slots[other] is self._slots[best]
@@ -219,12 +318,29 @@ class _Wrapper:
                 break
             inside = inside or node is region is not tree
             slot = self._slots[node]
-            is_own = inside or len(slot.texts) > 1 or (slot.pages == 1 and node in self._content)
+            judged = node in self._compared or node in self._content
+            is_own = inside or len(slot.texts) > 1 or (judged and not self._is_template(node))
             if node.tag == "h1" and node.text and is_own:
                 found.append(node)
         return found
 
 
+def _parse(pages: Iterable[str]) -> dict[str, Node]:
+    # Starting from the smallest page keeps the template small, and the result free of row order.
+    return {html: parse_page(html) for html in sorted(set(pages), key=lambda h: (len(h), h))}
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass"), seed) >> 1
+
+
+def _ranks(siblings: Sequence[Node | Slot]) -> dict[Node | Slot, int]:
+    ranks, seen = {}, {}
+    for sibling in siblings:
+        ranks[sibling] = seen[sibling.label] = seen.get(sibling.label, 0) + 1
+    return ranks
+
+
 def _length(node: Node) -> int:
     return sum(len(leaf.text) for leaf in node.walk())
 
@@ -243,15 +359,25 @@ def _is_furniture(node: Node, page_length: int) -> bool:
     return sum(leaf.linked - _LINK_SHARE * len(leaf.text) for leaf in node.walk()) > 0
 
 
-def _extract_cohort(
+def _outside_furniture(node: Node, page_length: int) -> Iterator[Node]:
+    if not _is_furniture(node, page_length):
+        yield node
+        for child in node.children:
+            yield from _outside_furniture(child, page_length)
+
+
+def _sight_cohort(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = Counter()
-    for batch in batches:
-        rows.update(zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html"))))
-    pages, texts = [html for _, _, html in rows], {}
-    for related in batched(pages, len(pages) if key[0].as_py() else 1):
-        texts |= main_texts(related)
-    for some in batched(rows.elements(), 4 * COHORT_PAGES):
-        page_ids, urls, htmls = zip(*some)
-        yield pa.record_batch([page_ids, urls, [texts[html] for html in htmls]], schema=_EXTRACTED)
+    pages = {html for batch in batches for html in batch["html"].to_pylist()}
+    if (host := key[0].as_py()) and (found := sorted(_Wrapper(_parse(pages)).sightings())):
+        yield pa.record_batch([[host] * len(found), *zip(*found)], schema=_SIGHTED)
+
+
+def _extract_cohort(key: tuple[pa.Scalar, ...], rows: pa.Table, entries: pa.Table) -> pa.Table:
+    template = set(zip(entries["box"].to_pylist(), entries["entry"].to_pylist()))
+    pages, texts = rows["html"].to_pylist(), {}
+    for related in [pages] if key[0].as_py() else batched(set(pages), 1):
+        texts |= _Wrapper(_parse(related)).texts(template)
+    extracted = pa.array([texts[html] for html in pages], pa.string())
+    return rows.select(["page_id", "url", "count"]).append_column("text", extracted)

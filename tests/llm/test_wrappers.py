@@ -132,3 +132,33 @@ def test_a_large_host_is_split_and_odd_rows_each_get_a_text(spark, as_at_scale):
     expected = in_order((id, url, text) for id, url, _, text in rows)
     assert rows_of(extract_main_text(pages, cohort_pages=20)) == expected
     assert extract_main_text(pages.where("page_id = 404")).collect() == []
+
+
+def assert_extracts(spark, pages: list[tuple[str, str]], cohort_pages: int) -> None:
+    rows = [(id, f"http://big.example/{id}", markup) for id, (markup, _) in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMAS["pages"]), cohort_pages)
+    assert [row.text for row in sorted(found.collect())] == [text for _, text in pages]
+
+
+def test_a_rare_layout_gets_its_template_from_all_cohorts(spark):
+    pages = [page("table" if id % 20 else "no telling markup", id) for id in range(120)]
+    assert_extracts(spark, pages, cohort_pages=6)
+
+
+def test_a_text_on_half_of_a_host_is_template_in_no_cohort(spark):
+    pages = [page("no telling markup", id) for id in range(120)]
+    for id, (markup, text) in list(enumerate(pages))[::2]:
+        shared = markup.replace("</h1>", "</h1><h2>Background</h2>")
+        pages[id] = shared, text.replace("\n\n", "\n\nBackground\n\n", 1)
+    assert_extracts(spark, pages, cohort_pages=3)
+
+
+@pytest.mark.parametrize("cohort_pages", [4, 48])
+def test_copies_that_alone_have_a_list_keep_its_items(spark, cohort_pages):
+    pages = [page("no telling markup", id) for id in range(20)]
+    markup, text = pages.pop()
+    markup = markup.replace("<p>Please", "<ul><li>Flour<li>Salt</ul><p>Please")
+    for advert in "ABC":
+        pages.append((markup.replace("Today:", f"Buy {advert}:"), f"{text}\n\nFlour\n\nSalt"))
+    assert_extracts(spark, pages, cohort_pages)
+    assert main_texts([markup for markup, _ in pages]) == dict(pages)
