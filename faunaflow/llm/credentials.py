@@ -27,7 +27,7 @@ _SPANS = pa.list_(pa.struct([*SPAN_FIELDS, ("role", pa.string()), ("credential",
 # A blank line, an INI section heading or a YAML document marker starts a new scope.
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*+(?=\n|\[[\w .-]{1,80}\]|---)")
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_URL_PART = r"""[^\s:/@"'<>]{1,200}"""
+_URL_PART = r"""[^\s:/@"'<>]+"""
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -107,3 +107,14 @@ def test_odd_rows_keep_their_columns(odd_docs, no_docs, corpus):
     assert credentials.find_secrets(no_docs).collect() == []
     [[span]] = credentials.find_secrets(corpus("é" * 3_000_000 + ACCESS_KEY)).first()[-1:]
     assert (span.start, span.end) == (3_000_000, 3_000_020)
+
+
+@pytest.mark.parametrize("user", ["ann", "ann" * 100], ids=["short user", "long user"])
+def test_the_user_and_password_of_a_url_may_have_any_length(user):
+    # A made-up token of 1,000 characters.
+    token = TOKEN[:25] * 40
+    assert parts(f"https://{user}:{token}@git.example/app") == [
+        ("identifier", user, 1),
+        ("secret", token, 1),
+        ("endpoint", "git.example/app", 1),
+    ]
