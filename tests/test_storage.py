@@ -1,5 +1,6 @@
 """Stored tables and folders of files survive stops and replays."""
 
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faunaflow.plans.extract.landing import file_records, parse_batch_files
+from faunaflow.sources import text_files
 from faunaflow.sources.scratch import work_folder
 from faunaflow.sources.stored import AppendTable, MergedTable, VersionedTable
 from faunaflow.sources.text_files import read_text_files, write_text_files
@@ -116,3 +118,21 @@ def test_a_cluster_works_only_in_its_shared_folder():
     assert shared.path.startswith("hdfs:///shared/faunaflow-app/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster({}), None)
+
+
+def test_a_task_holds_only_a_few_of_the_files_that_it_writes(spark, folder, monkeypatch):
+    write, peak = text_files._write_files, spark.sparkContext.accumulator(0)
+
+    def measured(*arguments):
+        tracemalloc.start()
+        yield from write(*arguments)
+        peak.add(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    monkeypatch.setattr(text_files, "_write_files", measured)
+    files = spark.range(0, 600, 1, 1).selectExpr(
+        "string(id % 6) as kind", "string(id) as file_path", "rpad(id, 100000, 'x') as file_text"
+    )
+    digests = files.groupBy("kind").agg(F.hex(F.bit_xor(F.xxhash64("file_path", "file_text"))))
+    assert write_text_files(files, folder) == dict(rows_of(digests))
+    assert 0 < peak.value < 20_000_000
