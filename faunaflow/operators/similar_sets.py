@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import look_up
 from faunaflow.operators.ordering import chunk_number
+from faunaflow.operators.partitioning import spread_by
 from faunaflow.sources.scratch import materialize
 
 SKETCH_SIZE = 6
 ROWS_PER_TILE = 1_000
 
+_PAIR = ("member_a.set_id as set_id_a", "member_b.set_id as set_id_b")
+
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
     """(items, set_id, copies), stored; `set_id` is the smallest id that has the set."""
@@ -94,20 +97,63 @@ def _candidates(
     """Pairs of sets whose first few items are the same in one of several random item orders.
 
     Unlike a band of separate min-hashes, such a sketch cannot be filled by one very common item.
+    Chance meetings still grow with the square of the sets. So a bucket is paired in the task that
+    holds it, and only the pairs that their outlines cannot rule out are shuffled or stored.
     """
     sketch_size, orders = _sketch_plan(threshold, min_size, recall)
     shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(item, "seed")))
-    sketches = materialize(
-        distinct.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .select("set_id", F.xxhash64(F.slice(shuffled, 1, sketch_size)).alias("sketch"))
+    outline = {"size": F.size("items"), "low": _parities(0), "high": _parities(1)}
+    outlined, member = distinct.withColumns(outline), F.struct("set_id", *outline)
+    sketches = outlined.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(orders)))).select(
+        "set_id", *outline, F.xxhash64(F.slice(shuffled, 1, sketch_size)).alias("sketch")
+    )
+    # The members of a crowded bucket pass through singly, each paired with itself.
+    met = materialize(
+        spread_by(sketches, "sketch", rows=distinct.count() * orders)
+        .withColumn("count", F.count("*").over(Window.partitionBy("sketch")))
+        .where("count > 1")
+        .withColumn("crowded", F.col("count") > ROWS_PER_TILE)
+        .groupBy("sketch", "crowded", F.when(F.col("crowded"), F.col("set_id")).alias("alone"))
+        .agg(F.collect_list(member).alias("members"))
+        .withColumn("member_a", F.explode("members"))
+        .withColumn("member_b", F.explode("members"))
+        .where(F.col("crowded") | _may_be_similar(threshold))
+        .selectExpr(*_PAIR, "if(crowded, sketch, null) as sketch")
+    )
+    pairs = met.where("sketch is null").drop("sketch")
+    crowded = met.where("sketch is not null").selectExpr("set_id_a as set_id", "sketch")
+    if not crowded.isEmpty():
+        buckets = _shared_buckets(_split_by_rare_items(crowded, distinct, threshold))
+        buckets = buckets.join(outlined.select("set_id", member.alias("member")), "set_id")
+        tiled = _pairs_in_tiles(buckets, "sketch", "member", F.col("count"))
+        pairs = pairs.union(tiled.where(_may_be_similar(threshold)).selectExpr(*_PAIR))
+    return pairs.distinct()
+
+
+def _parities(word: int) -> Column:
+    """One of the two words of a 128-bit map in which each of the `items` flips one bit."""
+
+    def flip(bits: Column, item: Column) -> Column:
+        place = F.pmod(F.hash(item), 128)
+        in_word = (F.shiftright(place, 6) == word).cast("bigint")
+        return bits.bitwiseXOR(F.call_function("shiftleft", in_word, place % 64))
+
+    return F.aggregate("items", F.lit(0).cast("bigint"), flip)
+
+
+def _may_be_similar(threshold: Fraction) -> Column:
+    """Whether `member_a` is before `member_b` and their outlines allow them to be similar.
+
+    Two sets differ in at least as many items as their bitmaps differ in bits (Sandes, Teodoro and
+    Melo, 2020), so no similar pair is ruled out.
+    """
+    apart = "bit_count(member_a.low ^ member_b.low) + bit_count(member_a.high ^ member_b.high)"
+    allowed = (1 - threshold) / (1 + threshold)
+    return F.expr(
+        f"""member_a.set_id < member_b.set_id
+        and greatest({apart}, abs(member_a.size - member_b.size)) * {allowed.denominator}L
+            <= (member_a.size + member_b.size) * {allowed.numerator}L"""
     )
-    buckets = _shared_buckets(sketches)
-    crowded = F.col("count") > ROWS_PER_TILE
-    if not buckets.where(crowded).isEmpty():
-        split = _split_by_rare_items(buckets.where(crowded), distinct, threshold)
-        buckets = buckets.where(~crowded).unionByName(_shared_buckets(split))
-    met = _pairs_in_tiles(buckets, "sketch", "set_id", F.col("count"))
-    return met.select("set_id_a", "set_id_b").distinct()
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
