@@ -5,14 +5,17 @@ dealt into blocks and candidates into tiles. A task has all similarities between
 block and one tile, so its sums are complete, and only the best of each basket have to leave it.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faunaflow.operators.arrow_lists import flat_lists, smallest_per_row
 from faunaflow.operators.itemsets import item_counts, pair_counts
 from faunaflow.operators.joins import look_up
 from faunaflow.operators.ranking import top_per_group
@@ -24,6 +27,9 @@ _SHRINKAGE = 5
 _SCALE = 1e9
 # These size the tasks and have no effect on the result.
 _ITEMS_PER_BLOCK, _ITEMS_PER_TILE = 32_768, 1_024
+_MOST_BLOCK_GROWTH = 32
+# A task keeps this many of its longest rows of similarities as a matrix, and the others as lists.
+_DENSE_ROWS, _BASKETS_PER_STEP = 2_048, 64
 
 
 def recommend(baskets: DataFrame, count: int) -> DataFrame:
@@ -36,14 +42,16 @@ def recommend(baskets: DataFrame, count: int) -> DataFrame:
     baskets = materialize(baskets.select("id", "items")).where("items is not null")
     counts = materialize(item_counts(baskets, "items"))
     distinct, held = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    blocks, tiles = held // _ITEMS_PER_BLOCK + 1, distinct // _ITEMS_PER_TILE + 1
+    tiles = distinct // _ITEMS_PER_TILE + 1
+    similarities = _nominees(baskets, counts, tiles)
+    blocks = held // _block_size(similarities, tiles) + 1
 
     dealt = baskets.withColumn("block", _deal("id", blocks))
     wanted = baskets.select(
         _deal("id", blocks).alias("block"),
         F.explode(F.array_append("items", None)).alias("nominator"),
     ).distinct()
-    nominees = look_up(wanted, _nominees(baskets, counts, tiles), ["nominator"], "inner")
+    nominees = look_up(wanted, similarities, ["nominator"], "inner")
     scored = StructType([baskets.schema["id"], counts.schema["item"]]).add("score", "double")
     scores = (
         dealt.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
@@ -55,6 +63,12 @@ def recommend(baskets: DataFrame, count: int) -> DataFrame:
     return best.select("id", "position", "item", "score")
 
 
+def _block_size(similarities: DataFrame, tiles: int) -> int:
+    """Every block gets a copy of a tile's similarities, so it should hold about as many items."""
+    [total] = similarities.agg(F.sum(F.size("nominees"))).first()
+    return min(max((total or 0) // tiles, _ITEMS_PER_BLOCK), _MOST_BLOCK_GROWTH * _ITEMS_PER_BLOCK)
+
+
 def _deal(column: str, parts: int) -> Column:
     return F.pmod(F.hash(column), F.lit(parts))
 
@@ -82,33 +96,62 @@ def _nominees(baskets: DataFrame, counts: DataFrame, tiles: int) -> DataFrame:
     )
 
 
+class _Tile:
+    """The similarities of some nominators, the longest row first, to a tile's `candidates`."""
+
+    def __init__(self, nominees: pa.Table):
+        sizes = pc.list_value_length(nominees["nominees"]).to_numpy()
+        nominees = nominees.take(np.argsort(-sizes))
+        self.nominators = nominees["nominator"].combine_chunks()
+        self.candidates, _ = flat_lists(nominees["nominees"].filter(self.nominators.is_null()))
+        met, sizes = flat_lists(nominees["nominees"])
+        self._columns = self.candidates.searchsorted(met)
+        self._values, _ = flat_lists(nominees["similarities"])
+        self._offsets = np.append(0, np.cumsum(sizes))
+        # The last row stays zero, for the items that have no row in the matrix.
+        self._dense = np.zeros((min(len(sizes), _DENSE_ROWS) + 1, len(self.candidates)), np.int32)
+        for row, target in enumerate(self._dense[:-1]):
+            self._add_row(row, target)
+
+    def sums(self, rows: np.ndarray) -> np.ndarray:
+        """The summed similarities for each line of nominators' `rows`, where -1 is for none."""
+        sums = np.zeros((len(rows), len(self.candidates)))
+        for column in np.minimum(rows, len(self._dense) - 1).T:
+            sums += self._dense[column]
+        for line, place in np.argwhere(rows >= _DENSE_ROWS).tolist():
+            self._add_row(rows[line, place], sums[line])
+        return sums
+
+    def _add_row(self, row: int, target: np.ndarray) -> None:
+        at = slice(self._offsets[row], self._offsets[row + 1])
+        target[self._columns[at]] += self._values[at]
+
+
 def _best_of_tile(count: int, baskets: pa.Table, nominees: pa.Table) -> pa.Table:
     """(id, item, score): for each basket, the `count` best items of a tile that it lacks."""
-    rows = {
-        nominator.as_py(): (items.values.to_numpy(), similarities.values.to_numpy())
-        for nominator, items, similarities in zip(
-            nominees["nominator"], nominees["nominees"], nominees["similarities"]
-        )
-    }
-    candidates = rows[None][0] if rows else np.empty(0, np.int64)
-    rows = {item: (candidates.searchsorted(met), values) for item, (met, values) in rows.items()}
-    places = {item: place for place, item in enumerate(candidates.tolist())}
-    ids, items, scores = [], [], []
-    for basket_id, held in zip(baskets["id"].to_pylist(), baskets["items"].to_pylist()):
-        sums = np.zeros(len(candidates), np.int64)
-        for at, similarities in (rows[item] for item in held if item in rows):
-            sums[at] += similarities
-        sums[[places[item] for item in held if item in places]] = -1
-        lowest = np.partition(sums, -count)[-count] if 0 < count < len(sums) else 0
-        best = np.flatnonzero(sums >= max(lowest, 0))
-        best = best[np.argsort(-sums[best], kind="stable")[:count]]
-        ids += [basket_id] * len(best)
-        items += candidates[best].tolist()
-        scores += (sums[best] / _SCALE).tolist()
-    return pa.table(
-        {
-            "id": pa.array(ids, baskets["id"].type),
-            "item": pa.array(items, baskets["items"].type.value_type),
-            "score": pa.array(scores, pa.float64()),
-        }
+    held = pc.list_flatten(baskets["items"])
+    if not (baskets.num_rows and nominees.num_rows and count > 0):
+        none = pa.array([], pa.float64())
+        return pa.table({"id": baskets["id"][:0], "item": held[:0], "score": none})
+    tile = _Tile(nominees)
+    rows, places = (
+        pc.index_in(held, known).fill_null(-1).to_numpy()
+        for known in (tile.nominators, pa.array(tile.candidates))
     )
+    picks = []
+    for members, at in _of_equal_size(pc.list_value_length(baskets["items"]).to_numpy()):
+        costs, own = -tile.sums(rows[at]), places[at]
+        costs[np.nonzero(own >= 0)[0], own[own >= 0]] = np.inf
+        lines, _, columns, best = smallest_per_row(costs, min(count, len(tile.candidates)))
+        picks.append((members[lines], tile.candidates[columns], -best / _SCALE))
+    members, items, scores = map(np.concatenate, zip(*picks))
+    return pa.table({"id": baskets["id"].take(members), "item": items, "score": scores})
+
+
+def _of_equal_size(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few baskets of one size at a time, with the places of their items among all items."""
+    starts, order = np.cumsum(sizes) - sizes, np.argsort(sizes)
+    for alike in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        for first in range(0, len(alike), _BASKETS_PER_STEP):
+            members = alike[first : first + _BASKETS_PER_STEP]
+            yield members, starts[members, None] + np.arange(sizes[members[0]])

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -314,3 +315,32 @@ def test_the_pairs_of_two_large_groups_come_from_several_tasks(spark, tables, co
     _, sizes, sums = zip(*tasks.agg(F.count("*"), F.sum(F.col(a) * F.col(b))).collect())
     assert sum(sizes) == 2_500**2 > 1.5 * max(sizes)
     assert sum(sums) == sum(range(0, 5_000, 2)) * sum(range(1, 5_000, 2))
+
+
+def test_the_copies_of_the_similarities_stay_in_proportion_to_the_baskets(spark, monkeypatch):
+    monkeypatch.setattr(recommendation, "_ITEMS_PER_BLOCK", 50)
+    score, copied = recommendation._best_of_tile, spark.sparkContext.accumulator(0)
+
+    def counting(count, baskets, nominees):
+        copied.add(sum(map(len, nominees["nominees"])))
+        return score(count, baskets, nominees)
+
+    monkeypatch.setattr(recommendation, "_best_of_tile", counting)
+    draw = random.Random(5)
+    baskets = [(id, sorted(draw.sample(range(40), 8))) for id in range(600)]
+    frame = spark.createDataFrame(baskets, "id bigint, items array<bigint>")
+    assert len(recommend(frame, count=2).collect()) == 2 * len(baskets)
+    assert 0 < copied.value <= 2 * 8 * len(baskets)
+
+
+@pytest.mark.parametrize("dense_rows", [0, 2, 9])
+def test_rows_outside_the_matrix_count_like_those_in_it(monkeypatch, dense_rows):
+    monkeypatch.setattr(recommendation, "_DENSE_ROWS", dense_rows)
+    nominees = {
+        "nominator": [7, None, 1, 8],
+        "nominees": [[3], [1, 2, 3], [2, 3], [1]],
+        "similarities": [[4], [0, 0, 0], [5, 2], [1]],
+    }
+    baskets = {"id": [1, 2, 3], "items": [[1, 7], [], [8, 9]]}
+    best = recommendation._best_of_tile(1, pa.table(baskets), pa.table(nominees))
+    assert sorted(zip(*best.to_pydict().values())) == [(1, 3, 6 / 1e9), (2, 1, 0), (3, 1, 1 / 1e9)]
