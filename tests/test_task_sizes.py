@@ -1,8 +1,12 @@
 """Groupings that merge few rows get more tasks, not larger ones, as their tables grow."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from faunaflow.operators import partitioning
+from faunaflow.plans.analysis import ratings
 from faunaflow.plans.warehouse.model import Warehouse
 from tests.support import rows_of
 
@@ -18,3 +22,14 @@ def test_ratings_are_summed_in_tasks_of_bounded_size(spark, tables):
     rated = Warehouse(spark, tables(creature_stats=STATS)).ratings()
     assert rated.rdd.getNumPartitions() == len(STATS) // 100
     assert rows_of(rated) == [(id, 3 * id) for id in range(200)]
+
+
+def test_type_combinations_shuffle_the_stats_once_into_bounded_tasks(spark, tables, capsys):
+    data = tables(creature_stats=STATS, creature_types=[(id, id % 2) for id in range(200)])
+    with patch.object(ratings, "materialize", wraps=ratings.materialize) as store:
+        found = rows_of(ratings.type_combinations(spark, data))
+    assert found == [("0", 100, 0.5, 297.0), ("1", 100, 0.5, 300.0)]
+    store.call_args.args[0].explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert any(keys.endswith(f", {len(STATS) // 100}") for keys in shuffles)
+    assert not any("stat_id" in keys for keys in shuffles)
