@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import look_up, stack
+from faunaflow.operators.partitioning import spread_by
 from faunaflow.sources.scratch import materialize
 
+# Equal remainders merge across this many tasks, so a very common one is never gathered whole.
+_TASKS_PER_MERGE = 16
+
 
 def item_counts(baskets: DataFrame, items: str) -> DataFrame:
     """(item, count): the number of baskets with each item."""
@@ -56,11 +60,17 @@ def _next_remainders(remainders: DataFrame, frequent: DataFrame) -> DataFrame:
     pruned = look_up(remainders, extensions, ["itemset"], "inner").selectExpr(
         "itemset", "copies", "sort_array(array_intersect(frequent, items)) as items"
     )
-    return (
-        _each_with_later_items(pruned)
-        .groupBy(F.expr("array_append(itemset, item) as itemset"), F.col("later").alias("items"))
-        .agg(F.sum("copies").alias("copies"))
+    grown = _each_with_later_items(pruned).selectExpr(
+        "array_append(itemset, item) as itemset",
+        "later as items",
+        f"spark_partition_id() div {_TASKS_PER_MERGE} as origin",
+        "copies",
     )
+    # A frequent set has at most one remainder for each basket that it is in.
+    [most_rows] = frequent.agg(F.sum("count")).first()
+    keys = "itemset", "items", "origin"
+    equal = spread_by(grown, *keys, rows=most_rows or 0).groupBy(*keys)
+    return equal.agg(F.sum("copies").alias("copies")).drop("origin")
 
 
 def _each_with_later_items(baskets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from faunaflow.operators import partitioning
+from faunaflow.operators import itemsets, partitioning
 from faunaflow.plans.analysis import ratings
 from faunaflow.plans.warehouse.model import Warehouse
 from tests.support import rows_of
@@ -33,3 +33,19 @@ def test_type_combinations_shuffle_the_stats_once_into_bounded_tasks(spark, tabl
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
     assert any(keys.endswith(f", {len(STATS) // 100}") for keys in shuffles)
     assert not any("stat_id" in keys for keys in shuffles)
+
+
+def test_remainders_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    shrink, tasks = itemsets._next_remainders, []
+
+    def record(*level):
+        remainders = shrink(*level)
+        tasks.append(remainders.rdd.getNumPartitions())
+        return remainders
+
+    monkeypatch.setattr(itemsets, "_next_remainders", record)
+    monkeypatch.setattr(itemsets, "_TASKS_PER_MERGE", 1)
+    baskets = spark.range(0, 400, 1, 3).selectExpr("array(-1L, id % 2) as items")
+    found = rows_of(itemsets.frequent_itemsets(baskets, "items", min_count=200))
+    assert found == [([-1], 400), ([-1, 0], 200), ([-1, 1], 200), ([0], 200), ([1], 200)]
+    assert tasks[0] == 8
