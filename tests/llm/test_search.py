@@ -11,7 +11,7 @@ import pytest
 from faunaflow.llm import queries
 from faunaflow.llm.search import build_index, search
 from faunaflow.llm.texts import split_terms
-from faunaflow.llm.wand import Bm25, Segment, ShardSearch
+from faunaflow.llm.wand import SCORE_STEP, Bm25, Segment, ShardSearch
 from tests.llm.samples import ODD_ROWS, prose
 from tests.support import in_order, rows_of
 
@@ -41,6 +41,18 @@ def assert_same_hits(found: list[tuple], expected: list[tuple]) -> None:
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected], abs=1e-3)
 
 
+def search_shard(texts: list[str], asked: list[str], k: int) -> tuple[ShardSearch, list[tuple]]:
+    shard, block = (Segment.of_texts(pa.array(range(len(x))), pa.array(x)) for x in (texts, asked))
+    holders = dict(zip(shard.terms.to_pylist(), shard.counts))
+    counts = np.array([holders[term] for term in block.terms.to_pylist()])
+    idf = np.log1p((len(texts) - counts + 0.5) / (counts + 0.5))
+    searching = ShardSearch(shard, block, idf, Bm25(shard.lengths.mean(), 1.2, 0.75))
+    places, docs, scores = searching.top(k, np.zeros(len(asked)))
+    ranks = list(range(1, k + 1)) * len(asked)
+    ids = block.ids.take(places).to_pylist(), ranks, shard.ids.take(docs).to_pylist()
+    return searching, in_order(zip(*ids, scores))
+
+
 def test_terms_are_runs_of_letters_and_digits():
     terms, rows = split_terms(pa.array(["skipped", "«Éa»—b_2, 日本", "", "it's"])[1:])
     assert terms.to_pylist() == ["éa", "b", "2", "日本", "it", "s"]
@@ -63,6 +75,37 @@ def test_pruning_skips_most_documents_and_changes_no_hit():
     assert searching.scored < 0.6 * len(texts) * len(asked)
 
 
+def test_a_stray_word_does_not_keep_another_language_from_being_pruned():
+    # Two made-up languages. Each text of the second has the commonest word of the first once.
+    first = ["the " * 20 + prose(id, 40 + id % 30) for id in range(512)]
+    second = [re.sub(r"\w+", r"\g<0>x", text) + " the" for text in first]
+    texts, asked = first + second, first[::20]
+    searching, found = search_shard(texts, asked, 10)
+    assert_same_hits(found, brute_force(list(enumerate(texts)), list(enumerate(asked)), 10))
+    assert searching.scored <= len(first) * len(asked)
+    assert searching.rescored < 1.1 * len(found)
+
+
+def test_queries_in_several_groups_keep_their_own_hits():
+    texts = [prose(id % 450, 10 + id % 9) for id in range(500)]
+    _, found = search_shard(texts, texts, 2)
+    assert_same_hits(found, brute_force(list(enumerate(texts)), list(enumerate(texts)), 2))
+
+
+def test_scores_that_single_precision_would_swap_are_ranked_exactly():
+    # In single precision, the weights of "a b" round down and those of "c d" up, past them.
+    steps = {"a": 11, "b": 3, "c": 5, "d": 5}
+    shard = Segment.of_texts(pa.array(range(300)), pa.array(["c d", "a b"] * 150))
+    block = Segment.of_texts(pa.array([0]), pa.array(["a b c d"]))
+    idf = np.array([4 + steps[term] * SCORE_STEP for term in block.terms.to_pylist()])
+    searching, best = ShardSearch(shard, block, idf, Bm25(2, 0, 0.75)), 8 + 14 * SCORE_STEP
+    for floor in (0, best):
+        _, docs, scores = searching.top(2, np.array([floor], float))
+        assert shard.ids.take(docs).to_pylist() == [1, 3]
+        assert scores.tolist() == [best, best]
+    assert searching.top(2, np.array([best + SCORE_STEP]))[1].size == 0
+
+
 def test_many_shards_and_waves_merge_exactly_despite_ties(corpus):
     docs = corpus(*(prose(id % 90, 5 + id % 30) for id in range(400)))
     asked = docs.where("doc_id % 10 = 0").withColumnRenamed("doc_id", "query_id")
