@@ -33,9 +33,9 @@ def rating_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     subtotals over types, so every creature is given the extra type null instead.
     """
     warehouse = Warehouse(spark, data_dir)
-    creatures = warehouse.ratings().join(warehouse.debuts(), "creature_id")
     histogram = (
-        creatures.join(warehouse.type_sets(), "creature_id")
+        warehouse.rated_type_sets()
+        .join(warehouse.debuts(), "creature_id")
         .withColumn("type_id", F.explode(F.array_append("type_ids", None)))
         .withColumn("debut_generation", F.explode(F.array("debut", F.lit(None))))
         .groupBy(F.struct("type_id", "debut_generation").alias("cell"), "stat_rating")
@@ -63,10 +63,9 @@ def rating_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def type_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creatures counted by their whole set of current types, with each set's mean rating."""
-    warehouse = Warehouse(spark, data_dir)
     combinations = materialize(
-        warehouse.type_sets()
-        .join(warehouse.ratings(), "creature_id", "left")
+        Warehouse(spark, data_dir)
+        .rated_type_sets("left")
         .groupBy(as_text(F.col("type_ids")).alias("type_ids"))
         .agg(F.count("*").alias("creature_count"), F.avg("stat_rating").alias("mean_rating"))
     )

@@ -35,6 +35,22 @@ def test_type_combinations_shuffle_the_stats_once_into_bounded_tasks(spark, tabl
     assert not any("stat_id" in keys for keys in shuffles)
 
 
+@pytest.mark.parametrize("creatures", [300, 2_000])
+def test_type_sets_are_grouped_and_rated_in_the_same_bounded_tasks(
+    spark, tables, capsys, creatures
+):
+    types = [(id, int(id >= 200)) for id in range(creatures)]
+    data = tables(creature_stats=STATS, creature_types=types)
+    with patch.object(ratings, "materialize", wraps=ratings.materialize) as store:
+        found = rows_of(ratings.type_combinations(spark, data).drop("share"))
+    assert found == [("0", 200, 298.5), ("1", creatures - 200, None)]
+    store.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    tasks = re.findall(r"Exchange hashpartitioning\(creature_id\S*, (\d+)\)", plan)
+    assert tasks == [str(max(len(STATS), len(types)) // 100)] * 2
+    assert not re.search("Broadcast|SortMergeJoin", plan)
+
+
 def test_remainders_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
     shrink, tasks = itemsets._next_remainders, []
 
