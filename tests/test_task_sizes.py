@@ -7,6 +7,7 @@ import pytest
 
 from faunaflow.operators import itemsets, partitioning
 from faunaflow.plans.analysis import ratings
+from faunaflow.plans.warehouse.checks import key_violations
 from faunaflow.plans.warehouse.model import Warehouse
 from tests.support import rows_of
 
@@ -65,3 +66,28 @@ def test_remainders_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
     found = rows_of(itemsets.frequent_itemsets(baskets, "items", min_count=200))
     assert found == [([-1], 400), ([-1, 0], 200), ([-1, 1], 200), ([0], 200), ([1], 200)]
     assert tasks[0] == 8
+
+
+def test_links_are_counted_after_their_shuffle_in_tasks_that_follow_the_bridge(
+    spark, tables, capsys
+):
+    def tasks(*data_dirs: str) -> int:
+        key_violations(Warehouse(spark, *data_dirs)).explain()
+        shuffle = r"Exchange hashpartitioning\(creature_id\S*, move_id\S*, (\d+)\).*\n(.*)"
+        [(partitions, step_before)] = re.findall(shuffle, capsys.readouterr().out)
+        assert "Aggregate" not in step_before
+        return int(partitions)
+
+    small, large = (tables(creature_moves=[(id, 1) for id in range(n)]) for n in (500, 5_000))
+    assert 5 * tasks(small) < tasks(large) < tasks(small, large)
+
+
+def test_repeated_links_are_found_across_folders_and_null_ids_never_repeat(spark, tables):
+    nulls = [(None, 1), (1, None)] * 2
+    stored = tables(creature_moves=[(1, 1), (1, 2), *nulls], creature_stats=[(1, 1, 5)])
+    loaded = tables(creature_moves=[(1, 1), *[(2, 1)] * 300], creature_stats=[(1, 1, None)])
+    assert rows_of(key_violations(Warehouse(spark, stored, loaded))) == [
+        ("creature_moves", "link", "1,1", 2),
+        ("creature_moves", "link", "2,1", 300),
+        ("creature_stats", "link", "1,1", 2),
+    ]
