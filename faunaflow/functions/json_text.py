stream_landing_to_consumers: stop decoding staged records over and over

Symptom: Each of six consumers printed and parsed every whole record, and the dimension load did so more than once.
Evidence: At 10 times sf0.1, its four writes raced to fill one cache and read about 286,000 rows for 128,864 staged records. Flattening the few past types alone took 12 CPU seconds.
Fix: The feed can carry the parsed record, from which each consumer takes only its own keys. The dimension load caches just those, and here and in staging one write fills the cache before the others start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 869 s, shuffle 0.42 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 1.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 4452 -> 2982 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 11.17 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 468 -> 336 MB; with hot keys, at 1 GB of input CPU 1126 -> 910 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -34,6 +34,12 @@ def text_at(column: str, key: str) -> Column:
     return F.try_variant_get(column, f"$.{key}", "string")
 
 
+def text_of_keys(column: str, *keys: str) -> Column:
+    """The JSON text of an object with just these keys of a VARIANT; absent ones stay absent."""
+    values = (F.try_variant_get(column, f"$.{key}", "variant").alias(key) for key in keys)
+    return F.to_json(F.struct(*values))
+
+
 def is_object(column: str) -> Column:
     """Whether a VARIANT holds a JSON object."""
     return F.expr(f"try_cast({column} as struct<>) is not null")

@@ -1,7 +1,7 @@
 """Feeding several outputs from one computation."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -18,11 +18,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], object], first_alone: bool = False
+) -> list:
     """Submit independent actions at once, so that a small one does not leave the cluster idle.
 
     Returns their results. All of them finish before the first error, if any, is raised.
+    If they share a cache that is still empty, let the `first_alone` fill it. Otherwise their tasks
+    compute the same partitions on different executors.
     """
+    running = []
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        for action in actions:
+            running.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if first_alone:
+                wait(running[:1])
     return [action.result() for action in running]

@@ -1,11 +1,12 @@
 """Staged records: reading the change feed, and flattening a creature's lists into facts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json_text import integer_at, parse_once, text_at
+from faunaflow.functions.json_text import integer_at, parse_once, text_at, text_of_keys
 from faunaflow.kinds import CREATURE, Kind, is_kind
 from faunaflow.operators.latest import latest_per_key
 from faunaflow.plans.warehouse.model import BRIDGE_LINKS, name_column
@@ -26,15 +27,23 @@ def with_id_and_name(records: DataFrame) -> DataFrame:
     )
 
 
-def inserted_records(changes: DataFrame, *kinds: Kind) -> DataFrame:
-    """The inserts of these kinds, with their parsed `record` and its `id` and `name`."""
-    return _parsed(changes.where(is_insert() & is_kind(*kinds)))
+def inserted_records(
+    changes: DataFrame, *kinds: Kind, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """The inserts of these kinds, with their parsed `record` and its `id` and `name`.
+
+    A caller that reads only some further `keys` names them, and the others may then be left out.
+    """
+    return _parsed(changes.where(is_insert() & is_kind(*kinds)), keys)
 
 
-def creature_changes(changes: DataFrame) -> DataFrame:
-    """The inserts and deletes that name a `creature_id`, with their `record` and its `name`."""
+def creature_changes(changes: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The inserts and deletes that name a `creature_id`, with their `record` and its `name`.
+
+    `keys` are as in `inserted_records`.
+    """
     used = changes.where(is_kind(CREATURE) & F.col("change_action").isin(INSERT, DELETE))
-    return _parsed(used).where("id is not null").withColumnRenamed("id", "creature_id")
+    return _parsed(used, keys).where("id is not null").withColumnRenamed("id", "creature_id")
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -48,8 +57,12 @@ def creature_field(key: str) -> Column:
     return F.try_variant_get("record", f"$.{key}", shape.simpleString()).alias(key)
 
 
-def _parsed(changes: DataFrame) -> DataFrame:
-    return with_id_and_name(changes.withColumn("record", parse_once("json_data")))
+def _parsed(changes: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+    text = F.col("json_data")
+    if keys is not None and ("record", "variant") in changes.dtypes:
+        # The keys still pass through text, so that a number like 1e2 reads as from `json_data`.
+        text = text_of_keys("record", "id", "name", *keys)
+    return with_id_and_name(changes.withColumn("record", parse_once(text)))
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ def stream_landing_to_consumers(
     ratings = CurrentRatings(work / "ratings")
     for delivery in landing_deliveries(read_table(spark, data_dir, "landing_files")):
         deliver_landing_files(delivery, inbox, staging)
-        drain(staging.change_feed(), dimensions, *lists, ratings)
+        drain(staging.change_feed(with_record=True), dimensions, *lists, ratings)
 
     counted = {
         "dimension_rows": stack(t.read().select("change_id") for t in dimensions.tables.values()),

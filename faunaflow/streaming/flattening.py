@@ -25,7 +25,8 @@ class Flattening(AppendingJob):
         self.bridge = bridge
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.bridge.flatten(inserted_records(stream, CREATURE), "change_id")
+        records = inserted_records(stream, CREATURE, keys=[self.bridge.list_name])
+        return self.bridge.flatten(records, "change_id")
 
 
 @job

@@ -165,7 +165,7 @@ class CurrentRatings(IncrementalJob):
         values = F.array_compact(creature_field("stats")["stat_value"])
         total = F.expr("aggregate(stat_values, 0L, (total, value) -> total + value)")
         return (
-            creature_changes(stream)
+            creature_changes(stream, keys=["stats"])
             .withColumn("stat_values", values)
             .select(
                 "creature_id",
