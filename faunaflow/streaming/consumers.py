stream_landing_to_consumers: count all consumers' rows in one grouping

Symptom: The final report repeated the same count per file for every consumer, each with a shuffle and a join of its own.
Evidence: At 10 times sf0.1 the report took 11 stages, and the task that joined the counts was the largest of the job at 192 MB.
Fix: Stack the consumers' stored tables, group them by file once and join the result to the staged files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 869 s, shuffle 0.42 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 1.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 4452 -> 2982 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 11.17 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 468 -> 336 MB; with hot keys, at 1 GB of input CPU 1126 -> 910 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -1,7 +1,5 @@
 """From landing files, through staging as a change feed, to consumers that each keep their place."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,16 +38,18 @@ def stream_landing_to_consumers(
     counted = {
         "dimension_rows": stack(t.read().select("change_id") for t in dimensions.tables.values()),
         **{f"{each.bridge.list_name.removesuffix('s')}_rows": each.read() for each in lists},
+        "current_count": ratings.read(),
     }
-    figures = [
-        _per_file(staging.records.read(), "change_count", by=("filename", "kind")),
-        *(_per_file(rows, name) for name, rows in counted.items()),
-        _per_file(ratings.read(), "current_count", F.sum("stat_rating").alias("current_rating")),
-    ]
-    report = reduce(lambda files, more: files.join(more, "file_number", "left"), figures)
-    return report.drop("file_number").fillna(0, [*counted, "current_count"])
-
-
-def _per_file(rows: DataFrame, count: str, *totals: Column, by: tuple[str, ...] = ()) -> DataFrame:
-    files = rows.groupBy(file_number().alias("file_number"), *by)
-    return files.agg(F.count("*").alias(count), *totals)
+    marked = (rows.withColumn(name, F.lit(True)) for name, rows in counted.items())
+    figures = _per_file(
+        stack(marked, fill_missing=True),
+        *(F.count(name).alias(name) for name in counted),
+        F.sum("stat_rating").alias("current_rating"),
+    )
+    changes = F.count("*").alias("change_count")
+    files = _per_file(staging.records.read(), changes, by=("filename", "kind"))
+    return files.join(figures, "file_number", "left").drop("file_number").fillna(0, [*counted])
+
+
+def _per_file(rows: DataFrame, *totals: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    return rows.groupBy(file_number().alias("file_number"), *by).agg(*totals)

@@ -88,3 +88,21 @@ def test_one_write_fills_the_cache_before_the_others_start(spark, tables, folder
         arrived = read_table(spark, tables(), table).selectExpr("*", "1L as file_number")
         job.process(job.transform(arrived), 0)
         assert steps[:3] == ["start", "end", "start"]
+
+
+def test_all_consumers_are_counted_in_one_grouping(spark, tables, as_at_scale, capsys):
+    files = [
+        landing_file(1, "creature", [FULL, FULL]),
+        landing_file(2, "creature", [FULL, creature(None, moves="m")]),
+        landing_file(3, "creature", [creature(2)]),
+        landing_file(4, "creature", [None]),
+    ]
+    report = stream_landing_to_consumers(spark, tables(landing_files=files))
+    report.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    assert [row[2:] for row in rows_of(report)] == [
+        (2, 2, 4, 4, 4, 4, 0, None),
+        (2, 1, 2, 3, 2, 2, 1, 5),
+        (1, 1, 0, 0, 0, 0, 1, None),
+        (1, 0, 0, 0, 0, 0, 0, None),
+    ]
